@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskforge.functions.moments import exact_mean, exact_stddev_samp, exact_sum, moment_aggregates
 from riskforge.functions.timeparse import calendar_parts, days_between, parse_event_time, plus_one_day
 
 KEY = "CustomerId"
@@ -33,7 +34,6 @@ STAT_SPEC: list[tuple[str, list[str]]] = [
 STAT_NAMES = [f"{col}_{stat}" for col, stats in STAT_SPEC for stat in stats]
 COUNT_NAME = "Transaction_Count"
 
-_AGG = {"sum": F.sum, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
 
 
 def with_calendar(df: DataFrame) -> DataFrame:
@@ -88,21 +88,45 @@ def rfm(df: DataFrame) -> DataFrame:
     )
 
 
-def stat_aggregates() -> list[Column]:
-    """The 22 statistics plus the row count; NULL results become 0."""
-    exprs = []
+INTEGRAL_STAT_COLUMNS = {"Hour", "Day", "Month", "WeekDay", "DayOfYear", "FraudResult"}
+
+
+def stat_partials() -> list[Column]:
+    """Aggregate expressions the statistics are finished from.
+
+    Sums, means and deviations come from exact per-column moments, so identical
+    transactions give identical statistics on any partitioning; min and max
+    are exact already.
+    """
+    exprs: list[Column] = []
     for col, stats in STAT_SPEC:
-        src = F.col(col).cast("double")
-        for stat in stats:
-            exprs.append(F.coalesce(_AGG[stat](src), F.lit(0.0)).alias(f"{col}_{stat}"))
-    exprs.append(F.count(F.lit(1)).cast("double").alias(COUNT_NAME))
+        src = F.col(col)
+        if {"sum", "mean", "std"} & set(stats):
+            exprs += moment_aggregates(src, f"_{col}", col in INTEGRAL_STAT_COLUMNS)
+        if "min" in stats:
+            exprs.append(F.min(src.cast("double")).alias(f"_{col}__min"))
+        if "max" in stats:
+            exprs.append(F.max(src.cast("double")).alias(f"_{col}__max"))
+    exprs.append(F.count(F.lit(1)).alias("_rows"))
     return exprs
 
 
+def stat_results() -> list[Column]:
+    """The 22 statistics and ``Transaction_Count`` from :func:`stat_partials`; NULL becomes 0."""
+    finish = {"sum": exact_sum, "mean": exact_mean, "std": exact_stddev_samp,
+              "min": lambda p: F.col(f"{p}__min"), "max": lambda p: F.col(f"{p}__max")}
+    out = []
+    for col, stats in STAT_SPEC:
+        for stat in stats:
+            out.append(F.coalesce(finish[stat](f"_{col}"), F.lit(0.0)).alias(f"{col}_{stat}"))
+    out.append(F.col("_rows").cast("double").alias(COUNT_NAME))
+    return out
+
+
 def customer_stats(df: DataFrame) -> DataFrame:
     """Per-customer summary statistics of amounts, values, calendar parts and fraud."""
     cal = with_calendar(df).filter(F.col(KEY).isNotNull())
-    return cal.groupBy(KEY).agg(*stat_aggregates())
+    return cal.groupBy(KEY).agg(*stat_partials()).select(KEY, *stat_results())
 
 
 @dataclass(frozen=True)
@@ -176,11 +200,11 @@ def customer_feature_columns(df: DataFrame, vocabulary: list[Level]) -> DataFram
     columns carry internal names ``_lvl<i>`` in vocabulary order.
     """
     cal = with_calendar(df).filter(F.col(KEY).isNotNull())
-    stats = stat_aggregates()
     counts = [F.count_if(_level_text(lv.column) == F.lit(lv.level)).cast("double").alias(level_column(i))
               for i, lv in enumerate(vocabulary)]
-    agg = cal.groupBy(KEY).agg(*stats[:-1], *counts, stats[-1])
-    return agg
+    agg = cal.groupBy(KEY).agg(*stat_partials(), *counts)
+    results = stat_results()
+    return agg.select(KEY, *results[:-1], *[level_column(i) for i in range(len(vocabulary))], results[-1])
 
 
 def level_map(vocabulary: list[Level], prefix: str = "") -> Column:

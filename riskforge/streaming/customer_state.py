@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskforge.functions.timeparse import days_between
-from riskforge.operators.behaviour import KEY, STAT_NAMES, COUNT_NAME, with_calendar, stat_aggregates
+from riskforge.operators.behaviour import COUNT_NAME, KEY, STAT_NAMES, stat_partials, stat_results, with_calendar
 from riskforge.sources.tables import TRANSACTION_SCHEMA
 
 
@@ -77,7 +77,7 @@ def current_rfm(spark: SparkSession, state_path: str) -> DataFrame:
 def stats_state(stream: DataFrame) -> DataFrame:
     """Running summary statistics per customer (rows without a customer dropped)."""
     cal = with_calendar(stream).filter(F.col(KEY).isNotNull())
-    return cal.groupBy(KEY).agg(*stat_aggregates())
+    return cal.groupBy(KEY).agg(*stat_partials()).select(KEY, *stat_results())
 
 
 def start_stats_stream(spark: SparkSession, folder: str, state_path: str, checkpoint: str,
