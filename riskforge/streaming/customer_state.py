@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from riskforge.functions.moments import FRACTION_TYPE
 from riskforge.functions.timeparse import days_between
 from riskforge.operators.behaviour import COUNT_NAME, KEY, STAT_NAMES, stat_partials, stat_results, with_calendar
 from riskforge.sources.tables import TRANSACTION_SCHEMA
@@ -47,7 +48,7 @@ def rfm_state(stream: DataFrame) -> DataFrame:
     timed = with_calendar(stream.select(KEY, "TransactionStartTime", "Value"))
     return timed.groupBy(KEY).agg(
         F.max("event_time").alias("last_event"), F.count(F.lit(1)).alias("Frequency"),
-        F.sum("Value").alias("Monetary"))
+        F.sum(F.col("Value").cast(FRACTION_TYPE)).alias("Monetary"))
 
 
 def start_rfm_stream(spark: SparkSession, folder: str, state_path: str, checkpoint: str,
