@@ -144,7 +144,7 @@ def random_forest(n_estimators: int = 100, max_depth: int | None = 20, min_sampl
         featuresCol=featuresCol, labelCol=labelCol, numTrees=n_estimators,
         maxDepth=UNLIMITED_DEPTH if max_depth is None else max_depth,
         minInstancesPerNode=max(1, min_samples_split // 2), impurity="gini", bootstrap=True,
-        featureSubsetStrategy="sqrt", subsamplingRate=1.0, seed=seed)
+        featureSubsetStrategy="sqrt", subsamplingRate=1.0, seed=seed, cacheNodeIds=True)
 
 
 def with_risk(scored: DataFrame, probability: str = "probability") -> DataFrame:

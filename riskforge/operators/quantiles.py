@@ -4,8 +4,9 @@ Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 one task's memory, which fails for a feature over billions of customers.  The
 exact path here instead:
 
-1. computes per group the count, extremes and a mergeable approximate sketch
-   (``percentile_approx``) whose rank error is at most ``n / accuracy``;
+1. computes per group the count and extremes, and for groups too large to
+   rank whole, a mergeable approximate sketch (``percentile_approx``) whose
+   rank error is at most ``n / accuracy``;
 2. brackets each target rank between two sketch values a few rank errors
    either side (groups of at most ``whole_group_limit`` rows use their full
    range, so small inputs are ranked whole);
@@ -32,15 +33,19 @@ def _prepare(long: DataFrame, group: str, value: str) -> DataFrame:
             .filter(F.col("v").isNotNull()))
 
 
-def _group_stats(base: DataFrame, fractions: list[tuple[int, int]], accuracy: int) -> DataFrame:
+def _group_sizes(base: DataFrame) -> DataFrame:
+    return base.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+
+
+def _sketches(base: DataFrame, large: DataFrame, fractions: list[tuple[int, int]], accuracy: int) -> DataFrame:
+    """Approximate values a few rank errors either side of each target, large groups only."""
     delta = 3.0 / accuracy
     probs: list[float] = []
     for j, d in fractions:
         p = j / d
         probs += [max(0.0, p - delta), min(1.0, p + delta)]
-    return base.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
-        F.percentile_approx("v", probs, accuracy).alias("approx"))
+    return (base.join(F.broadcast(large.select("g")), "g")
+            .groupBy("g").agg(F.percentile_approx("v", probs, accuracy).alias("approx")))
 
 
 def _targets(stats: DataFrame, fractions: list[tuple[int, int]], whole_group_limit: int,
@@ -93,25 +98,34 @@ def exact_quantiles(long: DataFrame, group: str, value: str, fractions: list[tup
     """Per group: ``n``, ``min``, ``max`` and ``quantiles`` (array aligned with ``fractions``).
 
     ``fractions`` are (j, d) pairs for the probability j / d.  NULL values are
-    ignored; groups with no value are absent.
+    ignored; groups with no value are absent.  Group sizes are computed first
+    (one row per group); sketches and the bracket check run only when some
+    group is larger than ``whole_group_limit``.
     """
     base = _prepare(long, group, value)
-    stats = _group_stats(base, fractions, accuracy).cache()
-    targets = _targets(stats, fractions, whole_group_limit, full_range=False).cache()
-    found = _refine(base, targets).join(targets, ["g", "k"]).cache()
-    missed = found.filter(F.col("v0").isNull() | F.col("v1").isNull())
-    if missed.limit(1).count() > 0:
-        retry_targets = (_targets(stats, fractions, whole_group_limit, full_range=True)
-                         .join(missed.select("g", "k"), ["g", "k"]))
-        retried = _refine(base, retry_targets).join(retry_targets, ["g", "k"])
-        found = found.join(missed.select("g", "k"), ["g", "k"], "left_anti").unionByName(retried)
+    sizes = _group_sizes(base).cache()
+    large = sizes.filter(F.col("n") > F.lit(whole_group_limit))
+    any_large = large.limit(1).count() > 0
+    if any_large:
+        stats = sizes.join(_sketches(base, large, fractions, accuracy), "g", "left")
+    else:
+        stats = sizes.withColumn("approx", F.lit(None).cast("array<double>"))
+    targets = _targets(stats, fractions, whole_group_limit, full_range=not any_large).cache()
+    found = _refine(base, targets).join(targets, ["g", "k"])
+    if any_large:
+        found = found.cache()
+        missed = found.filter(F.col("v0").isNull() | F.col("v1").isNull())
+        if missed.limit(1).count() > 0:
+            retry_targets = (_targets(stats, fractions, whole_group_limit, full_range=True)
+                             .join(missed.select("g", "k"), ["g", "k"]))
+            retried = _refine(base, retry_targets).join(retry_targets, ["g", "k"])
+            found = found.join(missed.select("g", "k"), ["g", "k"], "left_anti").unionByName(retried)
     value_at = (F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac"))
     per_group = found.groupBy("g").agg(
         F.array_sort(F.collect_list(F.struct("k", value_at.alias("q")))).alias("qs"))
-    out = stats.join(per_group, "g", "left").select(
+    return sizes.join(per_group, "g", "left").select(
         F.col("g").alias(group), "n", F.col("vmin").alias("min"), F.col("vmax").alias("max"),
         F.transform(F.coalesce(F.col("qs"), F.array()), lambda s: s["q"]).alias("quantiles"))
-    return out
 
 
 def approx_quantiles(long: DataFrame, group: str, value: str, probs: list[float],

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 
 
 def fit_moments(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
-    """Mean and population standard deviation of each column, in one job."""
+    """Mean and population standard deviation of each column, in one job.
+
+    The columns are unpivoted in-task to (column, value) and aggregated per
+    column, which keeps the aggregate small however many columns there are.
+    """
     if not cols:
         return {}
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.avg(F.col(c)).alias(f"m{i}"), F.stddev_pop(F.col(c)).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
-    return {c: (row[f"m{i}"], row[f"s{i}"]) for i, c in enumerate(cols)}
+    pairs = [F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")) for i, c in enumerate(cols)]
+    long = df.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.i", "_p.v")
+    rows = long.groupBy("i").agg(F.avg("v").alias("m"), F.stddev_pop("v").alias("s")).collect()
+    found = {r["i"]: (r["m"], r["s"]) for r in rows}
+    return {c: found.get(i, (None, None)) for i, c in enumerate(cols)}
 
 
 def zscore(col: Column, mean: float | None, std: float | None) -> Column:

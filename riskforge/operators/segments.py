@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskforge.operators.behaviour import KEY, rfm
 from riskforge.operators.scaling import fit_moments, zscore
+from riskforge.session import reuse
 
 RFM_COLUMNS = ["Recency", "Frequency", "Monetary"]
 Z_COLUMNS = ["Recency_z", "Frequency_z", "Monetary_z"]
@@ -23,8 +24,11 @@ GIVEN_CENTRES = [(1.5, -1.0, -1.0), (0.0, -0.5, -0.5), (-0.3, 1.0, 1.0)]
 
 
 def labelled_rfm(df: DataFrame) -> DataFrame:
-    """RFM of customers with a valid event time (the clustering population)."""
-    return rfm(df).filter(F.col("Recency").isNotNull())
+    """RFM of customers with a valid event time (the clustering population).
+
+    Kept for reuse: the moments, the clustering and the labels all read it.
+    """
+    return reuse(rfm(df).filter(F.col("Recency").isNotNull()))
 
 
 def scale_rfm(rfm_df: DataFrame) -> tuple[DataFrame, dict[str, tuple[float, float]]]:
@@ -150,7 +154,6 @@ def proxy_labels_given_centres(df: DataFrame) -> DataFrame:
 def target_labels(df: DataFrame, seed: int = 42) -> tuple[DataFrame, DataFrame, int]:
     """Proxy label from a k-means fit: (labels, cluster profile, flagged cluster)."""
     scaled, _ = scale_rfm(labelled_rfm(df))
-    scaled = scaled.cache()
     centres = fit_kmeans(scaled, seed=seed)
     members = assign_to_centres(scaled, centres)
     profile = cluster_profile(members)

@@ -21,7 +21,7 @@ from riskforge.operators.models import random_forest, with_risk
 from riskforge.operators.scoring import score_requests, validate_requests
 from riskforge.operators.woe import smoothed_woe_table
 from riskforge.plans import features, jobs, train as training, training_table as tt
-from riskforge.session import shared_dir
+from riskforge.session import materialize, right_size, shared_dir
 from riskforge.sources.tables import read_score_requests, read_transactions, table_path
 from riskforge.streaming import customer_state, requests as request_stream
 
@@ -238,7 +238,8 @@ def roc_auc(spark, folder):
 def _given_centre_frame(spark, folder):
     a = _artifacts(spark, folder)
     names = a.selected()
-    frame = training.model_frame(tt.training_table(a), names, tt.split_population(a)).cache()
+    frame, _ = right_size(materialize(
+        training.model_frame(tt.training_table(a), names, tt.split_population(a)), "model_frame"))
     return a, names, frame
 
 

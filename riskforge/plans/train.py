@@ -9,13 +9,14 @@ its scaling and WoE stages, so it scores raw customer features.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import evaluation_row
@@ -24,7 +25,7 @@ from riskforge.operators.models import (
 )
 from riskforge.operators.sampling import stratified_folds, stratified_split
 from riskforge.plans.training_table import LABEL, WoeArtifacts
-from riskforge.session import reuse
+from riskforge.session import materialize, right_size
 
 LR_C = [0.001, 0.01, 0.1, 1.0, 10.0]
 LR_MAX_ITER = [100, 200]
@@ -32,7 +33,6 @@ RF_TREES = [50, 100]
 RF_DEPTH: list[int | None] = [10, 20, None]
 RF_MIN_SPLIT = [2, 5]
 FOLDS = 5
-PARALLELISM = 4
 
 
 def model_frame(table: DataFrame, names: list[str], split: DataFrame | None = None) -> DataFrame:
@@ -51,10 +51,45 @@ def _evaluator() -> BinaryClassificationEvaluator:
                                          metricName="areaUnderROC", numBins=0)
 
 
-def _cross_validate(estimator, grid, train: DataFrame, parallelism: int):
-    cv = CrossValidator(estimator=estimator, estimatorParamMaps=grid, evaluator=_evaluator(),
-                        numFolds=FOLDS, foldCol="fold", parallelism=parallelism, seed=42)
-    return cv.fit(train)
+def default_parallelism(spark) -> int:
+    return max(2, int(spark.sparkContext.defaultParallelism))
+
+
+def cross_validate(make_estimator, candidates: list, train: DataFrame, parallelism: int | None = None,
+                   folds: int = FOLDS) -> list[float]:
+    """Mean held-out ROC-AUC of each candidate over the fold column.
+
+    Every (candidate, fold) fit is an independent Spark job chain, so all of
+    them are submitted through one thread pool rather than fold after fold:
+    small fits are dominated by per-job latency, and running them side by side
+    keeps the cluster busy.  Each fold's train and held-out rows are cached once.
+    """
+    spark = train.sparkSession
+    parallelism = parallelism or default_parallelism(spark)
+    train, _ = right_size(train)
+    splits = {k: (train.filter(F.col("fold") != k).cache(), train.filter(F.col("fold") == k).cache())
+              for k in range(folds)}
+    for fit_rows, held_out in splits.values():
+        fit_rows.count()
+        held_out.count()
+    evaluator = _evaluator()
+
+    def run(task):
+        ci, k = task
+        fit_rows, held_out = splits[k]
+        model = make_estimator(candidates[ci]).fit(fit_rows)
+        return ci, k, float(evaluator.evaluate(model.transform(held_out)))
+
+    tasks = [(ci, k) for ci in range(len(candidates)) for k in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(inheritable_thread_target(run), tasks))
+    for fit_rows, held_out in splits.values():
+        fit_rows.unpersist()
+        held_out.unpersist()
+    sums = [0.0] * len(candidates)
+    for ci, _, auc in results:
+        sums[ci] += auc
+    return [v / folds for v in sums]
 
 
 @dataclass
@@ -76,30 +111,35 @@ def _best(metrics: list[float]) -> int:
     return best
 
 
-def grid_search_lr(train: DataFrame, c_values=None, max_iters=None, parallelism: int = PARALLELISM) -> GridResult:
-    """Cross-validated ROC-AUC of each (C, max_iter) candidate, C outer."""
-    est = PenalisedLogisticRegression(featuresCol="features", labelCol="label")
-    grid = (ParamGridBuilder().addGrid(est.C, c_values or LR_C)
-            .addGrid(est.maxIter, max_iters or LR_MAX_ITER).build())
-    cv = _cross_validate(est, grid, train, parallelism)
-    rows = [(pm[est.C], pm[est.maxIter], float(m)) for pm, m in zip(grid, cv.avgMetrics)]
-    return GridResult(rows, _best(list(cv.avgMetrics)), cv.bestModel)
+def _lr(candidate):
+    c, max_iter = candidate
+    return PenalisedLogisticRegression(featuresCol="features", labelCol="label", C=c, maxIter=max_iter)
+
+
+def _rf(candidate):
+    n, d, s = candidate
+    return random_forest(n, d, s, featuresCol="features", labelCol="label")
+
+
+def grid_search_lr(train: DataFrame, c_values=None, max_iters=None, parallelism: int | None = None,
+                   refit: bool = True) -> GridResult:
+    """Cross-validated ROC-AUC of each (C, max_iter) candidate, C outer; best refit on all rows."""
+    candidates = [(c, it) for c in (c_values or LR_C) for it in (max_iters or LR_MAX_ITER)]
+    means = cross_validate(_lr, candidates, train, parallelism)
+    best = _best(means)
+    model = _lr(candidates[best]).fit(train) if refit else None
+    return GridResult([(*cand, m) for cand, m in zip(candidates, means)], best, model)
 
 
 def grid_search_rf(train: DataFrame, trees=None, depths=None, min_splits=None,
-                   parallelism: int = PARALLELISM) -> GridResult:
+                   parallelism: int | None = None, refit: bool = True) -> GridResult:
     """Cross-validated ROC-AUC of each (trees, depth, min split) candidate, last fastest."""
-    trees, depths, min_splits = trees or RF_TREES, depths or RF_DEPTH, min_splits or RF_MIN_SPLIT
-    candidates = [(n, d, s) for n in trees for d in depths for s in min_splits]
-    base = random_forest(featuresCol="features", labelCol="label")
-    grid = []
-    for n, d, s in candidates:
-        tuned = random_forest(n, d, s, featuresCol="features", labelCol="label")
-        grid.append({base.numTrees: tuned.getNumTrees(), base.maxDepth: tuned.getMaxDepth(),
-                     base.minInstancesPerNode: tuned.getMinInstancesPerNode()})
-    cv = _cross_validate(base, grid, train, parallelism)
-    rows = [(n, d, s, float(m)) for (n, d, s), m in zip(candidates, cv.avgMetrics)]
-    return GridResult(rows, _best(list(cv.avgMetrics)), cv.bestModel)
+    candidates = [(n, d, s) for n in (trees or RF_TREES) for d in (depths or RF_DEPTH)
+                  for s in (min_splits or RF_MIN_SPLIT)]
+    means = cross_validate(_rf, candidates, train, parallelism)
+    best = _best(means)
+    model = _rf(candidates[best]).fit(train) if refit else None
+    return GridResult([(*cand, m) for cand, m in zip(candidates, means)], best, model)
 
 
 def scoring_pipeline(artifacts: WoeArtifacts, names: list[str], classifier) -> PipelineModel:
@@ -125,13 +165,13 @@ class TrainingResult:
 
 def train_and_evaluate(table: DataFrame, artifacts: WoeArtifacts, names: list[str],
                        split: DataFrame | None = None, lr_grid: dict | None = None,
-                       rf_grid: dict | None = None, parallelism: int = PARALLELISM) -> TrainingResult:
+                       rf_grid: dict | None = None, parallelism: int | None = None) -> TrainingResult:
     """Tune both families, evaluate on test rows and pick the winner.
 
     ``names`` are the model's features (keys of the table's ``features`` map).
     """
-    frame = reuse(model_frame(table, names, split))
-    train = frame.filter(F.col("split") == "train")
+    frame, _ = right_size(materialize(model_frame(table, names, split), "model_frame"))
+    train = frame.filter(F.col("split") == "train").cache()
     test = frame.filter(F.col("split") == "test")
     lr = grid_search_lr(train, parallelism=parallelism, **(lr_grid or {}))
     rf = grid_search_rf(train, parallelism=parallelism, **(rf_grid or {}))

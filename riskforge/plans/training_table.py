@@ -20,7 +20,7 @@ from riskforge.operators.binning import equal_width_bin_edges, feature_ranges, q
 from riskforge.operators.sampling import stratified_split
 from riskforge.operators.woe import IV_THRESHOLD, WoeFit, encode_long, information_value, woe_table
 from riskforge.plans.features import FeatureStage, feature_positions, fit_feature_stage, scale, to_long
-from riskforge.session import reuse
+from riskforge.session import materialize
 
 LABEL = "is_high_risk"
 LEAKY_FEATURES = ["Transaction_Count", "Value_sum"]
@@ -53,7 +53,7 @@ def labelled_population(transactions: DataFrame, labels: DataFrame,
     """Scaled features of customers that carry a label (inner join on CustomerId)."""
     stage, wide = stage_and_wide or fit_feature_stage(transactions)
     scaled = scale(wide, stage)
-    population = reuse(scaled.join(labels.select(KEY, LABEL), KEY))
+    population = materialize(scaled.join(labels.select(KEY, LABEL), KEY), "population")
     return stage, population
 
 

@@ -77,30 +77,38 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts, uuid.uuid4().hex])
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and drop its lineage.
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep a table that several later jobs of the same run read.
 
-    Used for customer-sized tables that several later jobs read (the scaled
-    feature table, the labelled population), so a lost executor recomputes from
-    the checkpoint rather than from the raw feed.
+    Persisted in memory and on local disk; a lost block is recomputed from its
+    (short) lineage.  Long lineages are cut with :func:`materialize` instead.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Keep a table that several later jobs read.
+def materialize(df: DataFrame, *parts: str) -> DataFrame:
+    """Write ``df`` as parquet under the shared folder and read it back.
 
-    With a checkpoint folder configured the table is checkpointed there (lineage
-    cut, survives lost executors); otherwise it is persisted in memory and disk.
+    Cuts the lineage, so a lost executor re-reads the written table instead of
+    recomputing everything before it.  Each call writes a fresh folder.
     """
+    path = scratch_path(df.sparkSession, "tables", *parts)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def right_size(df: DataFrame, rows_per_partition: int = 100_000) -> tuple[DataFrame, int]:
+    """Coalesce a table to about one partition per ``rows_per_partition`` rows.
+
+    Iterative learners launch a job per step over their input; on a small
+    table, many near-empty partitions only add task overhead, while a large
+    table keeps up to the cluster's default parallelism.  Returns the table and
+    its row count.
+    """
+    n = df.count()
     spark = df.sparkSession
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(str(configured))
-        return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    target = max(1, min(int(spark.sparkContext.defaultParallelism), -(-n // rows_per_partition)))
+    if target < df.rdd.getNumPartitions():
+        df = df.coalesce(target)
+    return df, n
