@@ -95,6 +95,18 @@ def fit_kmeans(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 30
     return centres
 
 
+def centres_table(spark, centres: list[tuple[float, float, float]],
+                  moments: dict[str, tuple[float, float]] | None = None) -> DataFrame:
+    """The fitted model as a small table: one row per cluster with its centre,
+    and the RFM scaling moments it was fitted in."""
+    moments = moments or {}
+    rows = [(i, *c, *[v for col in RFM_COLUMNS for v in moments.get(col, (None, None))])
+            for i, c in enumerate(centres)]
+    schema = ("Cluster int, Recency_z double, Frequency_z double, Monetary_z double, "
+              + ", ".join(f"{c}_mean double, {c}_std double" for c in RFM_COLUMNS))
+    return spark.createDataFrame(rows, schema)
+
+
 def kmeans_clusters(scaled: DataFrame, centres: list[tuple[float, float, float]]) -> DataFrame:
     """CustomerId, Cluster and squared distance to the cluster's centre."""
     return assign_to_centres(scaled, centres).select(KEY, "Cluster", "distance")

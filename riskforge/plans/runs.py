@@ -105,8 +105,11 @@ def scaled_rfm(spark, folder):
 
 
 def rfm_kmeans(spark, folder):
-    scaled = segments.scaled_rfm(transactions(spark, folder)).cache()
+    """Fit k-means on scaled RFM; the centres and scaling moments are written with the model."""
+    scaled, moments = segments.scale_rfm(segments.labelled_rfm(transactions(spark, folder)))
     centres = segments.fit_kmeans(scaled)
+    (segments.centres_table(spark, centres, moments).coalesce(1)
+     .write.mode("overwrite").parquet(f"{work_dir(spark, folder)}/kmeans/centres"))
     return segments.kmeans_clusters(scaled, centres)
 
 

@@ -21,7 +21,8 @@ def build_session(master: str | None = None, app_name: str = "riskforge",
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions at
-    run time; skew-join splitting protects against the hot aggregator customer.
+    run time; skew-join splitting protects against a hot customer.  Streaming
+    state (one entry per customer) lives in RocksDB, off the JVM heap.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "riskforge",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
