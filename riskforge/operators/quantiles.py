@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskforge.session import reuse
+
 DEFAULT_ACCURACY = 10_000
 WHOLE_GROUP_LIMIT = 200_000
 
@@ -103,17 +105,17 @@ def exact_quantiles(long: DataFrame, group: str, value: str, fractions: list[tup
     group is larger than ``whole_group_limit``.
     """
     base = _prepare(long, group, value)
-    sizes = _group_sizes(base).cache()
+    sizes = reuse(_group_sizes(base))
     large = sizes.filter(F.col("n") > F.lit(whole_group_limit))
     any_large = large.limit(1).count() > 0
     if any_large:
         stats = sizes.join(_sketches(base, large, fractions, accuracy), "g", "left")
     else:
         stats = sizes.withColumn("approx", F.lit(None).cast("array<double>"))
-    targets = _targets(stats, fractions, whole_group_limit, full_range=not any_large).cache()
+    targets = reuse(_targets(stats, fractions, whole_group_limit, full_range=not any_large))
     found = _refine(base, targets).join(targets, ["g", "k"])
     if any_large:
-        found = found.cache()
+        found = reuse(found)
         missed = found.filter(F.col("v0").isNull() | F.col("v1").isNull())
         if missed.limit(1).count() > 0:
             retry_targets = (_targets(stats, fractions, whole_group_limit, full_range=True)

@@ -7,6 +7,7 @@ write under ``<spark.checkpoint.dir>/riskforge/<digest of folder>/``.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import uuid
 
@@ -21,11 +22,25 @@ from riskforge.operators.models import random_forest, with_risk
 from riskforge.operators.scoring import score_requests, validate_requests
 from riskforge.operators.woe import smoothed_woe_table
 from riskforge.plans import features, jobs, train as training, training_table as tt
-from riskforge.session import materialize, right_size, shared_dir
+from riskforge.session import cache_scope, materialize, right_size, shared_dir
 from riskforge.sources.tables import read_score_requests, read_transactions, table_path
 from riskforge.streaming import customer_state, requests as request_stream
 
 
+def scoped(fn):
+    """Run a fitting job inside a cache scope and return its written result.
+
+    The job's result is small (one row per customer or feature at most); it is
+    written under the shared folder, and every table the job kept for reuse is
+    released before returning, so a session can run job after job.
+    """
+    @functools.wraps(fn)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        with cache_scope():
+            return materialize(fn(spark, folder), "results", fn.__name__)
+    return run
+
+
 def transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_transactions(spark, table_path(folder, "transactions"))
 
@@ -85,25 +100,30 @@ def category_counts(spark, folder):
     return behaviour.category_counts(transactions(spark, folder))
 
 
+@scoped
 def customer_features(spark, folder):
     return behaviour.customer_features(transactions(spark, folder))
 
 
+@scoped
 def customer_features_new(spark, folder):
     vocab = behaviour.fit_vocabulary(transactions(spark, folder))
     return behaviour.customer_features(new_transactions(spark, folder), vocab)
 
 
+@scoped
 def customer_feature_table(spark, folder):
     return features.customer_feature_table(transactions(spark, folder))
 
 
 # ---- segments and labels ---------------------------------------------------
 
+@scoped
 def scaled_rfm(spark, folder):
     return segments.scaled_rfm(transactions(spark, folder))
 
 
+@scoped
 def rfm_kmeans(spark, folder):
     """Fit k-means on scaled RFM; the centres and scaling moments are written with the model."""
     scaled, moments = segments.scale_rfm(segments.labelled_rfm(transactions(spark, folder)))
@@ -113,26 +133,32 @@ def rfm_kmeans(spark, folder):
     return segments.kmeans_clusters(scaled, centres)
 
 
+@scoped
 def assign_given_centres(spark, folder):
     return segments.given_centre_members(transactions(spark, folder)).select(KEY, "Cluster", "distance")
 
 
+@scoped
 def cluster_profile(spark, folder):
     return segments.cluster_profile(segments.given_centre_members(transactions(spark, folder)))
 
 
+@scoped
 def riskiest_cluster(spark, folder):
     return segments.riskiest_cluster(segments.cluster_profile(segments.given_centre_members(transactions(spark, folder))))
 
 
+@scoped
 def riskiest_cluster_scaled(spark, folder):
     return segments.riskiest_cluster_scaled(segments.given_centre_members(transactions(spark, folder)))
 
 
+@scoped
 def proxy_label_given_centres(spark, folder):
     return segments.proxy_labels_given_centres(transactions(spark, folder))
 
 
+@scoped
 def target_labels(spark, folder):
     labels, _, _ = segments.target_labels(transactions(spark, folder))
     return labels
@@ -144,73 +170,89 @@ def _artifacts(spark, folder) -> tt.WoeArtifacts:
     return tt.given_centre_artifacts(transactions(spark, folder))
 
 
+@scoped
 def quantile_bin_edges(spark, folder):
     return _artifacts(spark, folder).edges
 
 
+@scoped
 def approx_quantile_bin_edges(spark, folder):
     from riskforge.operators.binning import approx_quantile_bin_edges as approx
     return approx(_artifacts(spark, folder).long)
 
 
+@scoped
 def equal_width_bin_edges(spark, folder):
     from riskforge.operators.binning import equal_width_bin_edges as ew
     return ew(_artifacts(spark, folder).long)
 
 
+@scoped
 def constant_features(spark, folder):
     return tt.constant_features(_artifacts(spark, folder))
 
 
+@scoped
 def woe_table(spark, folder):
     return _artifacts(spark, folder).table
 
 
+@scoped
 def woe_table_equal_width(spark, folder):
     return tt.equal_width_woe(_artifacts(spark, folder))
 
 
+@scoped
 def woe_smoothed(spark, folder):
     a = _artifacts(spark, folder)
     return smoothed_woe_table(a.long, a.edges.filter(F.col("bins") >= 2))
 
 
+@scoped
 def information_value(spark, folder):
     return _artifacts(spark, folder).information_value()
 
 
+@scoped
 def woe_encode(spark, folder):
     return tt.woe_encode(_artifacts(spark, folder))
 
 
+@scoped
 def selected_features(spark, folder):
     return tt.selected_features(_artifacts(spark, folder))
 
 
+@scoped
 def training_table_given_centres(spark, folder):
     return tt.training_table(_artifacts(spark, folder))
 
 
+@scoped
 def build_training_table(spark, folder):
     return jobs.build_training_table(transactions(spark, folder), f"{work_dir(spark, folder)}/build").table
 
 
+@scoped
 def leak_free_training_table(spark, folder):
     a = _artifacts(spark, folder)
     table, _ = tt.leak_free_table(a, tt.split_population(a))
     return table
 
 
+@scoped
 def woe_encode_new_customers(spark, folder):
     return jobs.woe_encode_new_customers(transactions(spark, folder), new_transactions(spark, folder))
 
 
 # ---- split, metrics, models ------------------------------------------------
 
+@scoped
 def stratified_split(spark, folder):
     return tt.split_population(_artifacts(spark, folder)).select(KEY, "is_high_risk", "split")
 
 
+@scoped
 def stratified_folds(spark, folder):
     from riskforge.operators.sampling import stratified_folds as folds
     return folds(tt.split_population(_artifacts(spark, folder))).select(KEY, "is_high_risk", "fold")
@@ -230,10 +272,12 @@ def _given_weight_test_scores(spark, folder):
     return test.join(scores, KEY).withColumn("prediction", (F.col("score") > 0.5).cast("int"))
 
 
+@scoped
 def classification_metrics(spark, folder):
     return confusion_metrics(_given_weight_test_scores(spark, folder), "is_high_risk", "prediction")
 
 
+@scoped
 def roc_auc(spark, folder):
     return roc_auc_table(_given_weight_test_scores(spark, folder), "is_high_risk", "score")
 
@@ -246,6 +290,7 @@ def _given_centre_frame(spark, folder):
     return a, names, frame
 
 
+@scoped
 def logistic_regression_fit(spark, folder):
     _, names, frame = _given_centre_frame(spark, folder)
     model = training.fit_logistic(frame.filter(F.col("split") == "train"), 1.0)
@@ -260,14 +305,17 @@ def _lr_holdout(spark, folder):
                          (F.col("risk_probability") > 0.5).cast("int").alias("prediction"))
 
 
+@scoped
 def predict_holdout(spark, folder):
     return _lr_holdout(spark, folder)
 
 
+@scoped
 def evaluate_lr_holdout(spark, folder):
     return evaluation_row(_lr_holdout(spark, folder), "is_high_risk", "prediction", "risk_probability")
 
 
+@scoped
 def random_forest_fit(spark, folder):
     _, names, frame = _given_centre_frame(spark, folder)
     model = random_forest(100, 20, 5, featuresCol="features", labelCol="label").fit(
@@ -277,6 +325,7 @@ def random_forest_fit(spark, folder):
                          (F.col("risk_probability") > 0.5).cast("int").alias("prediction"))
 
 
+@scoped
 def grid_search_lr(spark, folder):
     _, _, frame = _given_centre_frame(spark, folder)
     g = training.grid_search_lr(frame.filter(F.col("split") == "train"))
@@ -284,6 +333,7 @@ def grid_search_lr(spark, folder):
     return spark.createDataFrame(rows, "C double, max_iter int, mean_auc double, is_best boolean")
 
 
+@scoped
 def grid_search_rf(spark, folder):
     _, _, frame = _given_centre_frame(spark, folder)
     g = training.grid_search_rf(frame.filter(F.col("split") == "train"))
@@ -306,11 +356,13 @@ def ensure_model(spark, folder) -> str:
     return path
 
 
+@scoped
 def train_and_evaluate(spark, folder):
     jobs.train(transactions(spark, folder), f"{work_dir(spark, folder)}/train")
     return spark.read.parquet(f"{work_dir(spark, folder)}/train/metrics")
 
 
+@scoped
 def train_leak_free(spark, folder):
     result = jobs.train_leak_free(transactions(spark, folder), f"{work_dir(spark, folder)}/train_leak_free")
     return result.metrics
@@ -322,6 +374,7 @@ def validate_score_requests(spark, folder):
     return validate_requests(read_score_requests(spark, table_path(folder, "score_requests")))
 
 
+@scoped
 def score_request_batch(spark, folder):
     path = ensure_model(spark, folder)
     return score_requests(read_score_requests(spark, table_path(folder, "score_requests")), path)
@@ -336,12 +389,14 @@ def score_request_stream(spark, folder):
     return request_stream.read_scored(spark, sink)
 
 
+@scoped
 def score_all_customers(spark, folder):
     path = ensure_model(spark, folder)
     return jobs.score_customers(transactions(spark, folder), PipelineModel.load(path),
                                 out_path=f"{work_dir(spark, folder)}/scores/all_customers")
 
 
+@scoped
 def score_new_customers(spark, folder):
     path = ensure_model(spark, folder)
     return jobs.score_new_customers(transactions(spark, folder), new_transactions(spark, folder),
@@ -395,14 +450,17 @@ def density_curve(spark, folder):
     return profile.density_curve(transactions(spark, folder))
 
 
+@scoped
 def box_stats(spark, folder):
     return profile.box_stats(transactions(spark, folder))
 
 
+@scoped
 def approx_box_stats(spark, folder):
     return profile.approx_box_stats(transactions(spark, folder))
 
 
+@scoped
 def box_outliers(spark, folder):
     return profile.box_outliers(transactions(spark, folder))
 

@@ -25,7 +25,7 @@ from riskforge.operators.models import (
 )
 from riskforge.operators.sampling import stratified_folds, stratified_split
 from riskforge.plans.training_table import LABEL, WoeArtifacts
-from riskforge.session import materialize, right_size
+from riskforge.session import materialize, reuse, right_size
 
 LR_C = [0.001, 0.01, 0.1, 1.0, 10.0]
 LR_MAX_ITER = [100, 200]
@@ -67,7 +67,7 @@ def cross_validate(make_estimator, candidates: list, train: DataFrame, paralleli
     spark = train.sparkSession
     parallelism = parallelism or default_parallelism(spark)
     train, _ = right_size(train)
-    splits = {k: (train.filter(F.col("fold") != k).cache(), train.filter(F.col("fold") == k).cache())
+    splits = {k: (reuse(train.filter(F.col("fold") != k)), reuse(train.filter(F.col("fold") == k)))
               for k in range(folds)}
     for fit_rows, held_out in splits.values():
         fit_rows.count()
@@ -171,7 +171,7 @@ def train_and_evaluate(table: DataFrame, artifacts: WoeArtifacts, names: list[st
     ``names`` are the model's features (keys of the table's ``features`` map).
     """
     frame, _ = right_size(materialize(model_frame(table, names, split), "model_frame"))
-    train = frame.filter(F.col("split") == "train").cache()
+    train = reuse(frame.filter(F.col("split") == "train"))
     test = frame.filter(F.col("split") == "test")
     lr = grid_search_lr(train, parallelism=parallelism, **(lr_grid or {}))
     rf = grid_search_rf(train, parallelism=parallelism, **(rf_grid or {}))

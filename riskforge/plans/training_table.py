@@ -20,7 +20,7 @@ from riskforge.operators.binning import equal_width_bin_edges, feature_ranges, q
 from riskforge.operators.sampling import stratified_split
 from riskforge.operators.woe import IV_THRESHOLD, WoeFit, encode_long, information_value, woe_table
 from riskforge.plans.features import FeatureStage, feature_positions, fit_feature_stage, scale, to_long
-from riskforge.session import materialize
+from riskforge.session import materialize, reuse
 
 LABEL = "is_high_risk"
 LEAKY_FEATURES = ["Transaction_Count", "Value_sum"]
@@ -63,8 +63,8 @@ def fit_woe(stage: FeatureStage, population: DataFrame, names: list[str] | None
     names = names or stage.names
     long = to_long(population, stage, [KEY, LABEL]).filter(F.col("feature").isin(names))
     fit_rows = long if fit_filter is None else long.join(fit_filter, KEY, "left_semi")
-    edges = quantile_bin_edges(fit_rows).cache()
-    table = woe_table(fit_rows, edges.filter(F.col("bins") >= 2)).cache()
+    edges = reuse(quantile_bin_edges(fit_rows))
+    table = reuse(woe_table(fit_rows, edges.filter(F.col("bins") >= 2)))
     fit = WoeFit.collect(names, edges.filter(F.col("bins") >= 2), table)
     return WoeArtifacts(stage, population, long, edges, table, fit, names)
 

@@ -7,8 +7,10 @@ is shared storage configured by the operator; this module only reads it.
 
 from __future__ import annotations
 
+import gc
 import os
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,14 +82,37 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts, uuid.uuid4().hex])
 
 
+_SCOPES: list[list[DataFrame]] = []
+
+
 def reuse(df: DataFrame) -> DataFrame:
     """Keep a table that several later jobs of the same run read.
 
     Persisted in memory and on local disk; a lost block is recomputed from its
     (short) lineage.  Long lineages are cut with :func:`materialize` instead.
+    Inside :func:`cache_scope` the table is released when the scope ends.
     """
     from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _SCOPES:
+        _SCOPES[-1].append(kept)
+    return kept
+
+
+@contextmanager
+def cache_scope():
+    """Release every table kept with :func:`reuse` inside the block when it ends.
+
+    Used by jobs that return a small written result, so a long-lived session
+    that runs many jobs does not accumulate cached intermediates.
+    """
+    _SCOPES.append([])
+    try:
+        yield
+    finally:
+        for df in _SCOPES.pop():
+            df.unpersist()
+        gc.collect()
 
 
 def materialize(df: DataFrame, *parts: str) -> DataFrame:
