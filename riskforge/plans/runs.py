@@ -22,7 +22,7 @@ from riskforge.operators.models import random_forest, with_risk
 from riskforge.operators.scoring import score_requests, validate_requests
 from riskforge.operators.woe import smoothed_woe_table
 from riskforge.plans import features, jobs, train as training, training_table as tt
-from riskforge.session import cache_scope, materialize, right_size, shared_dir
+from riskforge.session import cache_scope, materialize, reuse, right_size, shared_dir
 from riskforge.sources.tables import read_score_requests, read_transactions, table_path
 from riskforge.streaming import customer_state, requests as request_stream
 
@@ -245,6 +245,19 @@ def woe_encode_new_customers(spark, folder):
     return jobs.woe_encode_new_customers(transactions(spark, folder), new_transactions(spark, folder))
 
 
+@scoped
+def feature_stability(spark, folder):
+    """Drift of each scaled feature from the history to the later month (PSI over history bins)."""
+    from riskforge.operators.binning import quantile_bin_edges as edges_of
+    from riskforge.operators.stability import population_stability
+    history = transactions(spark, folder)
+    stage, wide = features.fit_feature_stage(history)
+    hist_long = features.to_long(features.scale(wide, stage), stage, [KEY])
+    new_wide = features.scale(features.features_for(new_transactions(spark, folder), stage), stage)
+    new_long = features.to_long(new_wide, stage, [KEY])
+    return population_stability(hist_long, new_long, reuse(edges_of(hist_long)))
+
+
 # ---- split, metrics, models ------------------------------------------------
 
 @scoped
