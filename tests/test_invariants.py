@@ -164,3 +164,21 @@ def test_rfm_stream_resumes_after_restart(spark, sf001):
     final = current_rfm(spark, f"{work}/state")
     batch = behaviour.rfm(raw)
     assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
+
+
+def test_customer_feature_table_laws(spark, sf001):
+    scaled = runs.customer_feature_table(spark, sf001).toPandas()
+    raw = runs.customer_features(spark, sf001).toPandas().set_index("CustomerId").loc[scaled["CustomerId"]]
+    scaled = scaled.set_index("CustomerId")
+    keys = set(scaled["level_counts"].iloc[0])
+    assert all(set(m) == keys for m in scaled["level_counts"])
+    columns = {c: (scaled[c].to_numpy(), raw[c].to_numpy()) for c in scaled.columns if c != "level_counts"}
+    for k in keys:
+        columns[k] = (np.array([m[k] for m in scaled["level_counts"]]), np.array([m[k] for m in raw["level_counts"]]))
+    for name, (z, x) in columns.items():
+        if np.all(x == x[0]):
+            assert np.all(z == 0), name
+            continue
+        assert abs(z.mean()) < 1e-9 and abs(z.std() - 1) < 1e-9, name
+        order = np.argsort(x, kind="stable")
+        assert np.all(np.diff(z[order]) >= -1e-12), name
