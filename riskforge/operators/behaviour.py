@@ -219,7 +219,7 @@ def level_map(vocabulary: list[Level], prefix: str = "") -> Column:
 
 
 def with_level_map(wide: DataFrame, vocabulary: list[Level]) -> DataFrame:
-    """Contract layout: statistics, ``level_counts`` map, ``Transaction_Count``."""
+    """Output layout: statistics, ``level_counts`` map, ``Transaction_Count``."""
     return wide.select(KEY, *STAT_NAMES, level_map(vocabulary).alias("level_counts"), COUNT_NAME)
 
 

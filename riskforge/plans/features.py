@@ -57,7 +57,7 @@ def features_for(transactions: DataFrame, stage: FeatureStage) -> DataFrame:
     return customer_feature_columns(transactions, stage.vocabulary)
 
 
-def as_contract_table(wide: DataFrame, stage: FeatureStage) -> DataFrame:
+def as_output_table(wide: DataFrame, stage: FeatureStage) -> DataFrame:
     """Statistics, ``level_counts`` map and ``Transaction_Count`` per customer."""
     return wide.select(KEY, *STAT_NAMES, level_map(stage.vocabulary).alias("level_counts"), COUNT_NAME)
 
@@ -65,7 +65,7 @@ def as_contract_table(wide: DataFrame, stage: FeatureStage) -> DataFrame:
 def customer_feature_table(transactions: DataFrame) -> DataFrame:
     """Per-customer features z-scored over all customers (the training feature stage)."""
     stage, wide = fit_feature_stage(transactions)
-    return as_contract_table(scale(wide, stage), stage)
+    return as_output_table(scale(wide, stage), stage)
 
 
 def to_long(wide: DataFrame, stage: FeatureStage, ids: list[str]) -> DataFrame:
