@@ -125,7 +125,12 @@ def grid_search_lr(train: DataFrame, c_values=None, max_iters=None, parallelism:
                    refit: bool = True) -> GridResult:
     """Cross-validated ROC-AUC of each (C, max_iter) candidate, C outer; best refit on all rows."""
     candidates = [(c, it) for c in (c_values or LR_C) for it in (max_iters or LR_MAX_ITER)]
-    means = cross_validate(_lr, candidates, train, parallelism)
+    # Every fit runs to the unique optimum, so candidates sharing C are the same model:
+    # cross-validate each distinct C once and report it for each max_iter.
+    distinct_c = list(dict.fromkeys(c for c, _ in candidates))
+    per_c = dict(zip(distinct_c, cross_validate(_lr, [(c, LR_MAX_ITER[0]) for c in distinct_c], train,
+                                                 parallelism)))
+    means = [per_c[c] for c, _ in candidates]
     best = _best(means)
     model = _lr(candidates[best]).fit(train) if refit else None
     return GridResult([(*cand, m) for cand, m in zip(candidates, means)], best, model)
