@@ -7,16 +7,48 @@ tables and returns its full result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import decontamination, quality_rules, url_filter
+from riskforge.llm import bpe, decontamination, html_extraction, quality_rules, url_filter, warc_archive
+from riskforge.session import scratch_path
+
+VOCABULARY = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    return html_extraction.extract_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to web archives in the shared folder and read them back."""
+    where = scratch_path(spark, "warc")
+    index = warc_archive.write_archive(_table(spark, folder, "pages"), f"{where}/bundles", f"{where}/index")
+    return warc_archive.read_archive(index, f"{where}/bundles").select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def vocabulary(folder: str | None = None) -> str:
+    """Content of the word vocabulary's file in a folder of tokenizers, by default ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document to tokens and decode them, with digests of both."""
+    coded = bpe.encode_and_decode(_table(spark, folder, "documents"), vocabulary())
+    return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL, its rules and its aliases."""
     pages = _table(spark, folder, "pages")
