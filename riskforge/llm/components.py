@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskforge.session import materialize
+
 MAX_STEPS = 60
 
 
@@ -18,10 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     every node on the smallest of them, until all components are stars.  A node
     with very many neighbours is only ever reduced to its smallest neighbour
     before it is joined, and the join may be split, so no task holds them all.
-    Each step is written to the checkpoint folder.
+    Each step is written to the shared folder.
     """
-    now = (edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-           .distinct().checkpoint())
+    now = materialize(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                      .distinct(), "components")
     before = None
     for _ in range(MAX_STEPS):
         state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -29,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return (now.select(F.col("a").alias("node"), F.col("b").alias("component"))
                     .union(now.select("b", "b").distinct()))
         before = state
-        now = _small_star(_large_star(now)).checkpoint()
+        now = materialize(_small_star(_large_star(now)), "components")
     raise RuntimeError(f"components did not settle in {MAX_STEPS} steps")
 
 

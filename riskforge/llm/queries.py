@@ -12,10 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import bpe, decontamination, html_extraction, quality_rules, url_filter, warc_archive
+from riskforge.llm import bpe, decontamination, html_extraction, ngram_join, quality_rules, toxicity, url_filter, warc_archive
 from riskforge.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
+#: Documents are toxic from this score on.
+TOXIC = 0.7
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +72,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = quality_rules.learn_rules(quality_rules.labelled_statistics(docs, _table(spark, folder, "labels")))
     return quality_rules.judge_quality(docs, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, from a model that never sees a third of the documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~held_out))
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.similar_groups(_table(spark, folder, "documents"), size=3, percent=90)
