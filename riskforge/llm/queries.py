@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import bpe, decontamination, html_extraction, ngram_join, quality_rules, toxicity, url_filter, warc_archive
+from riskforge.llm import bpe, decontamination, html_extraction, ngram_join, quality_rules, substring_dedup, toxicity, url_filter, warc_archive
 from riskforge.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -87,3 +87,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return ngram_join.similar_groups(_table(spark, folder, "documents"), size=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier document or line has already."""
+    return substring_dedup.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
