@@ -49,6 +49,12 @@ def word_hashes(texts: pa.Array, fold: bool) -> Iterator[tuple[int, np.ndarray,
     array with where each text's words begin and, last, their number.  ``fold``
     treats A-Z as a-z.  Null texts have no words.
     """
+    for first, hashes, _, bounds in sized_words(texts, fold):
+        yield first, hashes, bounds
+
+
+def sized_words(texts: pa.Array, fold: bool) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """As :func:`word_hashes`, with each word's length in bytes after the hashes."""
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     if texts.null_count:
@@ -63,9 +69,9 @@ def word_hashes(texts: pa.Array, fold: bool) -> Iterator[tuple[int, np.ndarray,
         first = last
 
 
-def _hash(raw: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash(raw: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(raw):
-        return np.empty(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(bounds), np.int64)
     word = ~_WHITE[raw]
     inside = bounds[(bounds > 0) & (bounds < len(raw))]
     before = np.concatenate(([False], word[:-1]))
@@ -75,7 +81,8 @@ def _hash(raw: np.ndarray, bounds: np.ndarray, values: np.ndarray) -> tuple[np.n
     starts, ends = np.flatnonzero(word & ~before), np.flatnonzero(word & ~after) + 1
     # A word's value is the sum of its bytes' values times growing powers, moved back to the first power.
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[raw] * _powers(_BASE, len(raw)), dtype=np.uint64)))
-    return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(raw))[starts]), np.searchsorted(starts, bounds)
+    hashes = mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(raw))[starts])
+    return hashes, ends - starts, np.searchsorted(starts, bounds)
 
 
 def ngrams(hashes: np.ndarray, size: int) -> np.ndarray:

@@ -37,11 +37,13 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     A null text counts as empty; all its counts are 0.  ``n_dup_lines`` counts
     lines holding a word that equal an earlier line; ``n_repeat_words`` counts
     words inside any five-word window that occurs at least twice in the text.
+    Columns of these names that ``docs`` has already are replaced.
     """
     full = F.coalesce(F.col(text), F.lit(""))
     count = lambda pattern: (F.size(F.split(full, pattern)) - 1).cast("long")
     lines = F.filter(F.split(full, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     tokens = words(full)
+    docs = docs.drop("n_dup_lines", "n_symbols", "n_loud", "n_words", "word_chars", "n_repeat_words", "of_words")
     return docs.select("*", F.inline(F.array(F.struct(
         let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")).alias("n_dup_lines"),
         count(SYMBOLS).alias("n_symbols"),

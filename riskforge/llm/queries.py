@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import bpe, decontamination, html_extraction, ngram_join, quality_rules, substring_dedup, toxicity, url_filter, warc_archive
+from riskforge.llm import bpe, decontamination, html_extraction, language_model, ngram_join, quality_rules, substring_dedup, toxicity, url_filter, warc_archive
 from riskforge.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
@@ -93,3 +93,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier document or line has already."""
     return substring_dedup.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model that never sees a fifth of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model, sizes = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model, sizes).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(sizes.tokens).cast("long").alias("train_tokens"), "base_score", "score")
