@@ -6,6 +6,9 @@ bit, and land in different quantile bins.  Here the raw sums are exact: integral
 columns sum as longs, fractional ones as decimals (ten decimal places, far
 beyond money precision).  Mean and variance are then one rounding away from
 the exact value, identical for identical inputs on any partitioning.
+
+Squares are exact for values of up to six decimals below 10^12.  If a customer
+has any other value, the usual floating-point deviation is taken instead.
 """
 
 from __future__ import annotations
@@ -14,12 +17,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FRACTION_TYPE = "decimal(30,10)"
+_SQUARED_TYPE = "decimal(18,6)"
 
 
 def moment_aggregates(x: Column, prefix: str, integral: bool) -> list[Column]:
-    """Partial-aggregate friendly (count, sum, sum of squares) of a column."""
+    """Partial-aggregate friendly count, sums and plain deviation of a column."""
     v = x.cast("long") if integral else x.cast(FRACTION_TYPE)
-    return [F.count(x).alias(f"{prefix}__n"), F.sum(v).alias(f"{prefix}__s1"), F.sum(v * v).alias(f"{prefix}__s2")]
+    fine = x.cast("long") if integral else x.try_cast(_SQUARED_TYPE)
+    exact = F.when(fine.cast("double") == x.cast("double"), fine)
+    return [F.count(x).alias(f"{prefix}__n"), F.sum(v).alias(f"{prefix}__s1"),
+            F.try_sum(exact * exact).alias(f"{prefix}__s2"), F.count(exact).alias(f"{prefix}__exact"),
+            F.stddev_samp(x.cast("double")).alias(f"{prefix}__plain")]
 
 
 def _parts(prefix: str) -> tuple[Column, Column, Column]:
@@ -39,15 +47,19 @@ def exact_mean(prefix: str) -> Column:
 def exact_stddev_samp(prefix: str) -> Column:
     """Sample standard deviation from exact sums; NULL below two values.
 
-    The numerator n * S2 - S1^2 is formed exactly in decimal arithmetic; only
-    if that would overflow does it fall back to a double formula.
+    The numerator n * S2 - S1^2 is formed exactly in decimal arithmetic: with
+    twelve decimals, or with six where the sums are too large for that, or else
+    in doubles from the exact sums.
     """
     n, s1, s2 = _parts(prefix)
-    nd = n.cast("decimal(20,0)")
-    exact = F.try_subtract(F.try_multiply(nd, s2.cast("decimal(38,6)")),
-                           F.try_multiply(s1.cast("decimal(38,10)"), s1.cast("decimal(38,10)")))
+
+    def numerator(count_type: str, square_type: str, sum_type: str) -> Column:
+        total = s1.try_cast(sum_type)
+        return F.try_subtract(F.try_multiply(n.try_cast(count_type), s2.try_cast(square_type)), F.try_multiply(total, total))
+
     s1d, s2d, ndd = s1.cast("double"), s2.cast("double"), n.cast("double")
-    approx = ndd * s2d - s1d * s1d
-    numerator = F.coalesce(exact.cast("double"), approx)
-    var = F.greatest(numerator, F.lit(0.0)) / (ndd * (ndd - F.lit(1.0)))
-    return F.when(n >= 2, F.sqrt(var))
+    best = F.coalesce(numerator("decimal(11,0)", "decimal(26,12)", "decimal(18,6)").cast("double"),
+                      numerator("decimal(20,0)", "decimal(38,6)", "decimal(38,10)").cast("double"), ndd * s2d - s1d * s1d)
+    var = F.greatest(best, F.lit(0.0)) / (ndd * (ndd - F.lit(1.0)))
+    return F.when(n >= 2, F.when(F.col(f"{prefix}__exact") == n, F.coalesce(F.sqrt(var), F.col(f"{prefix}__plain")))
+                  .otherwise(F.col(f"{prefix}__plain")))

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted layouts of the event-time text.
-UTC_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"          # 2025-03-01T02:00:00Z
-NAIVE_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"        # 2025-03-01 02:00:00
-WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}$"  # ...T02:00:00+03:00
+# Accepted layouts of the event-time text; \z, unlike $, allows no line break at the end.
+UTC_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"          # 2025-03-01T02:00:00Z
+NAIVE_UTC = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"       # 2025-03-01 02:00:00
+WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{2}:\d{2}\z"  # ...T02:00:00+03:00
 
 _ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ssXXX"
 _MICROS_PER_DAY = 86_400_000_000

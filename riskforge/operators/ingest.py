@@ -72,7 +72,7 @@ def quarantined_transactions(classified: DataFrame) -> DataFrame:
             .select("TransactionId", "ReceivedAt", "TransactionStartTime", "reasons"))
 
 
-def write_ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
+def write_ingest(raw: DataFrame, out_dir: str) -> str:
     """Deduplicate, validate and write the feed in one pass.
 
     Both outcomes are written by a single job, partitioned by ``status``, so the
@@ -82,18 +82,19 @@ def write_ingest(raw: DataFrame, out_dir: str) -> dict[str, str]:
     classified = classify_current(raw).withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("quarantined")))
     (classified.write.mode("overwrite").partitionBy("status").parquet(out_dir))
-    return {"valid": f"{out_dir}/status=valid", "quarantined": f"{out_dir}/status=quarantined"}
+    return out_dir
 
 
-def read_ingested(spark, paths: dict[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Read back the clean and quarantine tables written by :func:`write_ingest`."""
+def read_ingested(spark, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Read back the clean and quarantine tables written by :func:`write_ingest`; either may be empty."""
     from riskforge.sources.tables import TRANSACTION_SCHEMA
     from pyspark.sql import types as T
 
     schema = (T.StructType(TRANSACTION_SCHEMA.fields
                            + [T.StructField("event_time", T.TimestampType()),
-                              T.StructField("reasons", T.ArrayType(T.StringType()))]))
-    valid = spark.read.schema(schema).parquet(paths["valid"])
-    bad = spark.read.schema(schema).parquet(paths["quarantined"])
+                              T.StructField("reasons", T.ArrayType(T.StringType())),
+                              T.StructField("status", T.StringType())]))
+    both = spark.read.schema(schema).parquet(out_dir)
+    valid, bad = both.filter("status = 'valid'"), both.filter("status = 'quarantined'")
     return (valid.select(*TRANSACTION_COLUMNS, "event_time"),
             bad.select("TransactionId", "ReceivedAt", "TransactionStartTime", "reasons"))

@@ -137,13 +137,13 @@ def random_forest(n_estimators: int = 100, max_depth: int | None = 20, min_sampl
     """Gini forest with bootstrap samples and square-root feature sampling.
 
     A node needs ``min_samples_split`` rows to be split; MLlib instead bounds
-    child size, and ``minInstancesPerNode = min_samples_split // 2`` (at least
-    1) is the nearest bound.  No depth limit maps to MLlib's maximum of 30.
+    child size, and half of ``min_samples_split``, rounded up, as the smallest
+    child keeps smaller nodes whole.  No depth limit maps to MLlib's maximum of 30.
     """
     return RandomForestClassifier(
         featuresCol=featuresCol, labelCol=labelCol, numTrees=n_estimators,
         maxDepth=UNLIMITED_DEPTH if max_depth is None else max_depth,
-        minInstancesPerNode=max(1, min_samples_split // 2), impurity="gini", bootstrap=True,
+        minInstancesPerNode=max(1, -(-min_samples_split // 2)), impurity="gini", bootstrap=True,
         featureSubsetStrategy="sqrt", subsamplingRate=1.0, seed=seed, cacheNodeIds=True)
 
 

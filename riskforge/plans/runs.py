@@ -11,6 +11,7 @@ import functools
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,11 @@ def work_dir(spark: SparkSession, folder: str) -> str:
     return f"{shared_dir(spark)}/riskforge/{digest}"
 
 
+def _streamed(folder: str, name: str) -> str:
+    """A table as a stream's source: matches a single file as well as a folder of part files."""
+    return f"{table_path(folder, name)}*"
+
+
 def _fresh(spark: SparkSession, folder: str, name: str) -> str:
     return f"{work_dir(spark, folder)}/{name}/{uuid.uuid4().hex}"
 
@@ -70,8 +76,8 @@ def time_features(spark, folder):
 
 
 def ingest_transactions(spark, folder):
-    paths = ingest.write_ingest(transactions(spark, folder), f"{work_dir(spark, folder)}/ingest")
-    return ingest.read_ingested(spark, paths)[0]
+    out = ingest.write_ingest(transactions(spark, folder), f"{work_dir(spark, folder)}/ingest")
+    return ingest.read_ingested(spark, out)[0]
 
 
 def quarantined_transactions(spark, folder):
@@ -160,7 +166,9 @@ def proxy_label_given_centres(spark, folder):
 
 @scoped
 def target_labels(spark, folder):
-    labels, _, _ = segments.target_labels(transactions(spark, folder))
+    """Proxy labels; the mean RFM of each cluster is written to ``target_labels/cluster_means``."""
+    labels, profile, _ = segments.target_labels(transactions(spark, folder))
+    profile.orderBy("Cluster").write.mode("overwrite").parquet(f"{work_dir(spark, folder)}/target_labels/cluster_means")
     return labels
 
 
@@ -359,14 +367,19 @@ def model_path(spark, folder) -> str:
     return f"{work_dir(spark, folder)}/train/model"
 
 
-def ensure_model(spark, folder) -> str:
-    """Path of the model saved by :func:`train_and_evaluate`, training it when absent."""
+def saved_model(spark, folder) -> PipelineModel:
+    """The model saved by :func:`train_and_evaluate`, trained first only if none was ever saved.
+
+    A model that exists but can't be read raises its error and is left as it is.
+    """
     path = model_path(spark, folder)
     try:
-        PipelineModel.load(path)
-    except Exception:
+        spark.read.text(f"{path}/metadata")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         jobs.train(transactions(spark, folder), f"{work_dir(spark, folder)}/train")
-    return path
+    return PipelineModel.load(path)
 
 
 @scoped
@@ -389,31 +402,28 @@ def validate_score_requests(spark, folder):
 
 @scoped
 def score_request_batch(spark, folder):
-    path = ensure_model(spark, folder)
-    return score_requests(read_score_requests(spark, table_path(folder, "score_requests")), path)
+    """Score requests with the saved model; without one, every request gets an error row."""
+    return score_requests(read_score_requests(spark, table_path(folder, "score_requests")), model_path(spark, folder))
 
 
 def score_request_stream(spark, folder):
-    path = ensure_model(spark, folder)
     sink = _fresh(spark, folder, "request_scores")
     query = request_stream.start_request_scoring(
-        spark, folder, path, sink, f"{sink}_checkpoint", file_glob="score_requests.parquet")
+        spark, _streamed(folder, "score_requests"), model_path(spark, folder), sink, f"{sink}_checkpoint")
     query.awaitTermination()
     return request_stream.read_scored(spark, sink)
 
 
 @scoped
 def score_all_customers(spark, folder):
-    path = ensure_model(spark, folder)
-    return jobs.score_customers(transactions(spark, folder), PipelineModel.load(path),
+    return jobs.score_customers(transactions(spark, folder), saved_model(spark, folder),
                                 out_path=f"{work_dir(spark, folder)}/scores/all_customers")
 
 
 @scoped
 def score_new_customers(spark, folder):
-    path = ensure_model(spark, folder)
     return jobs.score_new_customers(transactions(spark, folder), new_transactions(spark, folder),
-                                    PipelineModel.load(path),
+                                    saved_model(spark, folder),
                                     out_path=f"{work_dir(spark, folder)}/scores/new_customers")
 
 
@@ -421,14 +431,14 @@ def score_new_customers(spark, folder):
 
 def rfm_stream(spark, folder):
     state = _fresh(spark, folder, "rfm_state")
-    q = customer_state.start_rfm_stream(spark, folder, state, f"{state}_checkpoint", "transactions.parquet")
+    q = customer_state.start_rfm_stream(spark, _streamed(folder, "transactions"), state, f"{state}_checkpoint")
     q.awaitTermination()
     return customer_state.current_rfm(spark, state)
 
 
 def customer_stats_stream(spark, folder):
     state = _fresh(spark, folder, "stats_state")
-    q = customer_state.start_stats_stream(spark, folder, state, f"{state}_checkpoint", "transactions.parquet")
+    q = customer_state.start_stats_stream(spark, _streamed(folder, "transactions"), state, f"{state}_checkpoint")
     q.awaitTermination()
     return customer_state.current_stats(spark, state)
 

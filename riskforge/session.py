@@ -130,13 +130,12 @@ def right_size(df: DataFrame, rows_per_partition: int = 100_000) -> tuple[DataFr
     """Coalesce a table to about one partition per ``rows_per_partition`` rows.
 
     Iterative learners launch a job per step over their input; on a small
-    table, many near-empty partitions only add task overhead, while a large
-    table keeps up to the cluster's default parallelism.  Returns the table and
+    table, many near-empty partitions only add task overhead.  The number depends
+    on the rows alone, not on how many executors happen to run.  Returns the table and
     its row count.
     """
     n = df.count()
-    spark = df.sparkSession
-    target = max(1, min(int(spark.sparkContext.defaultParallelism), -(-n // rows_per_partition)))
+    target = max(1, -(-n // rows_per_partition))
     if target < df.rdd.getNumPartitions():
         df = df.coalesce(target)
     return df, n

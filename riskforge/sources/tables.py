@@ -55,9 +55,10 @@ def read_score_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing any earlier output at ``path``."""
+    """Write a headed CSV folder, replacing any earlier output at ``path``; outer spaces are kept."""
     (df.write.mode("overwrite")
        .option("header", "true").option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
 
 
