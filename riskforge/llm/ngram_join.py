@@ -26,6 +26,8 @@ MISSED = 1e-7
 MAX_HASHES = 400
 #: Matrix entries of one block; larger groups of rows are split into blocks that meet pairwise.
 BLOCK_ENTRIES = 1_000_000
+#: Members of blocks up to this number (some 60 MB) are sent to the texts; beyond it texts are shuffled to them.
+BROADCAST_MEMBERS = 2_000_000
 
 
 def band_shape(percent: int) -> tuple[int, int]:
@@ -172,7 +174,8 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Data
         pairs = list(multiply_block(table, percent))
         return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
 
-    rows = (docs.select("doc_id", "text").join(members, "doc_id").select("text", "class", "component", "blocks")
+    few = members.count() <= BROADCAST_MEMBERS
+    rows = (docs.select("doc_id", "text").join(F.broadcast(members) if few else members.hint("merge"), "doc_id").select("text", "class", "component", "blocks")
             .mapInArrow(grams, "class long, component long, blocks int, grams array<long>")
             .withColumn("own", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")))
     pairs = rows.select("class", "component", "grams", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
