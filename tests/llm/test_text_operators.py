@@ -174,7 +174,7 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     parent = sizes.strength / (language_model.STRENGTH + sizes.customers)
     for u in range(language_model.CONTEXTS):
         total = sum(r.root * parent[u] + r.own[u] for r in rows) + sizes.unknown * parent[u]
-        assert total == pytest.approx(1, abs=0.02)  # restaurant sizes are those of the sweep before
+        assert total == pytest.approx(1, abs=1e-4)
     scored = language_model.score(held, model, sizes)
     mean, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
     assert mean > base
