@@ -15,7 +15,7 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,9 @@ import regex
 from pyspark.sql import DataFrame
 
 #: Words whose tokens a worker keeps; it starts anew beyond that.
-KEPT_WORDS = 600_000
-#: Rows of one output batch.
-BATCH_ROWS = 1_000
+KEPT_WORDS = 400_000
+#: Rows encoded at once; their words are held as single strings meanwhile.
+BATCH_ROWS = 2_000
 
 #: Control characters that Python counts as white space and Unicode does not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -188,9 +188,9 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(context.value)
         for batch in batches:
-            encoded = bpe.encode([t or "" for t in batch.column("text").to_pylist()])
             for start in range(0, batch.num_rows, BATCH_ROWS):
-                ids = list(islice(encoded, BATCH_ROWS))
+                texts = batch.column("text").slice(start, BATCH_ROWS).to_pylist()
+                ids = list(bpe.encode([t or "" for t in texts]))
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, BATCH_ROWS), pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
