@@ -29,7 +29,7 @@ BATCH_ROWS = 2_000
 
 #: Control characters that Python counts as white space and Unicode does not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
-_SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
+_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def byte_symbols() -> list[str]:
