@@ -97,6 +97,28 @@ class WoeVectorModel(Model, HasInputCol, HasOutputCol, _HasState, DefaultParamsR
         return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(*values)))
 
 
+class FeatureVectorModel(Model, HasInputCol, HasOutputCol, _HasState, DefaultParamsReadable, DefaultParamsWritable):
+    """Assembles named entries of a raw feature map into a vector; missing ones count as 0."""
+
+    @keyword_only
+    def __init__(self, inputCol: str = "raw_features", outputCol: str = "features", state: str = "{}"):
+        super().__init__()
+        self._setDefault(inputCol="raw_features", outputCol="features", state="{}")
+        self._set(**self._input_kwargs)
+
+    @classmethod
+    def of(cls, names: list[str], **kw) -> "FeatureVectorModel":
+        return cls(state=json.dumps({"names": names}), **kw)
+
+    def feature_names(self) -> list[str]:
+        return list(self._state()["names"])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        raw = F.col(self.getInputCol())
+        values = [F.coalesce(F.try_element_at(raw, F.lit(n)), F.lit(0.0)) for n in self.feature_names()]
+        return dataset.withColumn(self.getOutputCol(), array_to_vector(F.array(*values)))
+
+
 def assemble(features_map: str, names: list[str], out: str = "features") -> Column:
     """Vector of the named entries of a WoE feature map, in ``names`` order."""
     return array_to_vector(F.array(*[F.col(features_map)[F.lit(n)] for n in names])).alias(out)

@@ -16,13 +16,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.operators import behaviour, ingest, profile, segments
+from riskforge.operators import behaviour, ingest, label_checks, profile, scorecard, segments
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import confusion_metrics, evaluation_row, roc_auc_table
 from riskforge.operators.models import random_forest, with_risk
 from riskforge.operators.scoring import score_requests, validate_requests
 from riskforge.operators.woe import smoothed_woe_table
-from riskforge.plans import features, jobs, train as training, training_table as tt
+from riskforge.plans import features, jobs, request_model, train as training, training_table as tt
 from riskforge.session import cache_scope, materialize, reuse, right_size, shared_dir
 from riskforge.sources.tables import read_score_requests, read_transactions, table_path
 from riskforge.streaming import customer_state, requests as request_stream
@@ -172,6 +172,19 @@ def target_labels(spark, folder):
     return labels
 
 
+@scoped
+def proxy_label_backtest(spark, folder):
+    """What the customers of each cluster did in the later month."""
+    return label_checks.backtest_labels(segments.proxy_labels_given_centres(transactions(spark, folder)),
+                                        new_transactions(spark, folder))
+
+
+@scoped
+def risk_migration(spark, folder):
+    """Customers moving into and out of the high-risk group, month by month."""
+    return label_checks.risk_migration(transactions(spark, folder))
+
+
 # ---- bins, WoE and IV ------------------------------------------------------
 
 def _artifacts(spark, folder) -> tt.WoeArtifacts:
@@ -427,6 +440,28 @@ def score_new_customers(spark, folder):
                                     out_path=f"{work_dir(spark, folder)}/scores/new_customers")
 
 
+@scoped
+def credit_scores(spark, folder):
+    """Points of the later month's customers; the scorecard and the scores are written as tables."""
+    artifacts, names, frame = _given_centre_frame(spark, folder)
+    model = training.fit_logistic(frame.filter(F.col("split") == "train"), 1.0)
+    coefficients = dict(zip(names, (float(c) for c in model.coefficients.toArray())))
+    later = features.scale(features.features_for(new_transactions(spark, folder), artifacts.stage), artifacts.stage)
+    encoded = later.select(KEY, tt.encoded_map(artifacts, names).alias("features"))
+    out = f"{work_dir(spark, folder)}/credit_scores"
+    scorecard.scorecard(spark, artifacts.fit, coefficients).coalesce(1).write.mode("overwrite").parquet(f"{out}/scorecard")
+    scorecard.credit_scores(encoded, coefficients, float(model.intercept)).write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
+@scoped
+def request_model_scores(spark, folder):
+    """Fit and save the model over the request's own fields, then score every request with it."""
+    path = request_model.fit_request_model(transactions(spark, folder), f"{work_dir(spark, folder)}/request_model")
+    requests = read_score_requests(spark, table_path(folder, "score_requests"))
+    return score_requests(requests, path).select("request_id", "is_high_risk", "risk_probability", "error")
+
+
 # ---- streams ---------------------------------------------------------------
 
 def rfm_stream(spark, folder):
