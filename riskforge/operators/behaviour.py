@@ -49,16 +49,6 @@ def time_features(df: DataFrame) -> DataFrame:
     return cal.select("TransactionId", "ReceivedAt", "event_time", *CALENDAR_COLUMNS)
 
 
-def latest_event_time(df: DataFrame) -> Column:
-    """Latest valid event time over the whole feed, as a scalar-subquery column.
-
-    Every row counts, including rows without a customer.
-    """
-    times = df if "event_time" in df.columns else df.withColumn(
-        "event_time", parse_event_time(F.col("TransactionStartTime")))
-    return times.select(F.max("event_time")).scalar()
-
-
 def snapshot_date(df: DataFrame) -> DataFrame:
     """One row: the scoring snapshot, 24 hours after the latest event time."""
     times = df.select(parse_event_time(F.col("TransactionStartTime")).alias("event_time"))

@@ -2,21 +2,19 @@
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 one task's memory, which fails for a feature over billions of customers.  The
-exact path here instead:
-
-1. computes per group the count and extremes, and for groups too large to
-   rank whole, a mergeable approximate sketch (``percentile_approx``) whose
-   rank error is at most ``n / accuracy``;
-2. brackets each target rank between two sketch values a few rank errors
-   either side (groups of at most ``whole_group_limit`` rows use their full
-   range, so small inputs are ranked whole);
-3. counts rows below each bracket (a partial aggregate) and ranks only the
-   values inside it with a window partitioned by (group, target), a slice of
-   roughly ``6 n / accuracy`` rows;
-4. re-runs any target whose bracket missed its rank with the full range.
-
-Quantiles are linearly interpolated at 0-based position ``(n - 1) * j / d``,
-computed in integer arithmetic so the positions are exact.
+exact path here works alike at every size:
+
+1. one aggregate gives each group's count, extremes and, from a mergeable sketch
+   with a rank error of at most ``n / accuracy``, two values that enclose each
+   target;
+2. these values cut the group's distinct values into slices, whose exact counts
+   tell which slice holds a target's rank;
+3. only those slices are ranked, each about ``6 n / accuracy`` rows or a single
+   value.
+
+The sketch decides how much is ranked, never the result.  Quantiles are linearly
+interpolated at 0-based position ``(n - 1) * j / d``, computed in integer
+arithmetic so the positions are exact.
 """
 
 from __future__ import annotations
@@ -27,7 +25,6 @@ from pyspark.sql import functions as F
 from riskforge.session import reuse
 
 DEFAULT_ACCURACY = 10_000
-WHOLE_GROUP_LIMIT = 200_000
 
 
 def _prepare(long: DataFrame, group: str, value: str) -> DataFrame:
@@ -35,96 +32,58 @@ def _prepare(long: DataFrame, group: str, value: str) -> DataFrame:
             .filter(F.col("v").isNotNull()))
 
 
-def _group_sizes(base: DataFrame) -> DataFrame:
-    return base.groupBy("g").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-
-
-def _sketches(base: DataFrame, large: DataFrame, fractions: list[tuple[int, int]], accuracy: int) -> DataFrame:
-    """Approximate values a few rank errors either side of each target, large groups only."""
+def _enclosing(fractions: list[tuple[int, int]], accuracy: int) -> list[float]:
+    """Probabilities three rank errors either side of each target."""
     delta = 3.0 / accuracy
-    probs: list[float] = []
-    for j, d in fractions:
-        p = j / d
-        probs += [max(0.0, p - delta), min(1.0, p + delta)]
-    return (base.join(F.broadcast(large.select("g")), "g")
-            .groupBy("g").agg(F.percentile_approx("v", probs, accuracy).alias("approx")))
+    return [min(1.0, max(0.0, j / d + side)) for j, d in fractions for side in (-delta, delta)]
 
 
-def _targets(stats: DataFrame, fractions: list[tuple[int, int]], whole_group_limit: int,
-             full_range: bool) -> DataFrame:
-    """One row per (group, target): needed ranks r0, r1, the interpolation weight and the bracket."""
+def _targets(sizes: DataFrame, fractions: list[tuple[int, int]]) -> DataFrame:
+    """One row per (group, target): the ranks r0 and r1 it lies between, and its share of the way."""
     items = []
     for k, (j, d) in enumerate(fractions):
         scaled = (F.col("n") - 1) * F.lit(j)
         r0 = F.floor(scaled / F.lit(d)).cast("long")
-        small = F.lit(full_range) | (F.col("n") <= F.lit(whole_group_limit))
         items.append(F.struct(
-            F.lit(k).alias("k"),
-            r0.alias("r0"),
-            F.least(r0 + 1, F.col("n") - 1).alias("r1"),
-            (F.pmod(scaled, F.lit(d)).cast("double") / F.lit(float(d))).alias("frac"),
-            F.when(small, F.col("vmin")).otherwise(F.col("approx")[2 * k]).alias("lo"),
-            F.when(small, F.col("vmax")).otherwise(F.col("approx")[2 * k + 1]).alias("hi"),
-        ))
-    return (stats.select("g", "n", F.explode(F.array(*items)).alias("t"))
-            .select("g", "n", "t.*"))
-
-
-def _refine(base: DataFrame, targets: DataFrame) -> DataFrame:
-    """Exact values at ranks r0 and r1 for each target, from its bracket only.
-
-    ``targets`` holds one row per (group, target): its size is bounded by the
-    number of groups times the number of fractions, so it is broadcast.
-    """
-    joined = base.join(F.broadcast(targets.select("g", "k", "lo", "hi")), "g")
-    below = joined.groupBy("g", "k").agg(F.count_if(F.col("v") < F.col("lo")).alias("below"))
-    inside = (joined.filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-              .groupBy("g", "k", "v").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("g", "k").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("cum", F.sum("c").over(w))
-    spans = (ranked.join(below, ["g", "k"])
-             .join(F.broadcast(targets.select("g", "k", "r0", "r1")), ["g", "k"])
-             .withColumn("first", F.col("below") + F.col("cum") - F.col("c"))
-             .withColumn("last", F.col("below") + F.col("cum") - 1))
-    def covers(rank: str):
-        return (F.col("first") <= F.col(rank)) & (F.col("last") >= F.col(rank))
-
-    return spans.groupBy("g", "k").agg(
-        F.max(F.when(covers("r0"), F.col("v"))).alias("v0"),
-        F.max(F.when(covers("r1"), F.col("v"))).alias("v1"))
+            F.lit(k).alias("k"), r0.alias("r0"), F.least(r0 + 1, F.col("n") - 1).alias("r1"),
+            (F.pmod(scaled, F.lit(d)).cast("double") / F.lit(float(d))).alias("frac")))
+    return sizes.select("g", F.explode(F.array(*items)).alias("t")).select("g", "t.*")
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, fractions: list[tuple[int, int]],
-                    accuracy: int = DEFAULT_ACCURACY,
-                    whole_group_limit: int = WHOLE_GROUP_LIMIT) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Per group: ``n``, ``min``, ``max`` and ``quantiles`` (array aligned with ``fractions``).
 
     ``fractions`` are (j, d) pairs for the probability j / d.  NULL values are
-    ignored; groups with no value are absent.  Group sizes are computed first
-    (one row per group); sketches and the bracket check run only when some
-    group is larger than ``whole_group_limit``.
+    ignored; groups with no value are absent.  Tables of one row per group,
+    slice or target are broadcast; none grows with the rows.
     """
     base = _prepare(long, group, value)
-    sizes = reuse(_group_sizes(base))
-    large = sizes.filter(F.col("n") > F.lit(whole_group_limit))
-    any_large = large.limit(1).count() > 0
-    if any_large:
-        stats = sizes.join(_sketches(base, large, fractions, accuracy), "g", "left")
-    else:
-        stats = sizes.withColumn("approx", F.lit(None).cast("array<double>"))
-    targets = reuse(_targets(stats, fractions, whole_group_limit, full_range=not any_large))
-    found = _refine(base, targets).join(targets, ["g", "k"])
-    if any_large:
-        found = reuse(found)
-        missed = found.filter(F.col("v0").isNull() | F.col("v1").isNull())
-        if missed.limit(1).count() > 0:
-            retry_targets = (_targets(stats, fractions, whole_group_limit, full_range=True)
-                             .join(missed.select("g", "k"), ["g", "k"]))
-            retried = _refine(base, retry_targets).join(retry_targets, ["g", "k"])
-            found = found.join(missed.select("g", "k"), ["g", "k"], "left_anti").unionByName(retried)
-    value_at = (F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac"))
-    per_group = found.groupBy("g").agg(
-        F.array_sort(F.collect_list(F.struct("k", value_at.alias("q")))).alias("qs"))
+    probs = _enclosing(fractions, accuracy)
+    sizes = reuse(base.groupBy("g").agg(
+        F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
+        F.percentile_approx("v", probs, accuracy).alias("cuts")))
+    # A value equal to a cut gets a slice of its own, so a very common value never draws others in.
+    cuts = [F.col("cuts")[i] for i in range(len(probs))]
+    part = sum(((c < F.col("v")).cast("int") + (c <= F.col("v")).cast("int") for c in cuts), F.lit(0))
+    values = reuse(base.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+                   .join(F.broadcast(sizes.select("g", "cuts")), "g").select("g", "v", "c", part.alias("part")))
+    earlier = Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (values.groupBy("g", "part").agg(F.sum("c").alias("rows"))
+              .withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
+    targets = _targets(sizes, fractions)
+    ranks = targets.select("g", "k", "frac", F.posexplode(F.array("r0", "r1")).alias("end", "rank"))
+    wanted = reuse(ranks.join(slices, "g").where("rank >= start and rank < start + rows")
+                   .select("g", "part", "start", "k", "frac", "end", "rank"))
+    within = Window.partitionBy("g", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (values.join(F.broadcast(wanted.select("g", "part").distinct()), ["g", "part"], "left_semi")
+              .withColumn("upto", F.sum("c").over(within)))
+    found = (ranked.join(F.broadcast(wanted), ["g", "part"])
+             .where("rank >= start + upto - c and rank < start + upto")
+             .groupBy("g", "k", "frac").agg(F.max(F.when(F.col("end") == 0, F.col("v"))).alias("v0"),
+                                            F.max(F.when(F.col("end") == 1, F.col("v"))).alias("v1")))
+    value_at = F.col("v0") + (F.col("v1") - F.col("v0")) * F.col("frac")
+    per_group = found.groupBy("g").agg(F.array_sort(F.collect_list(F.struct("k", value_at.alias("q")))).alias("qs"))
     return sizes.join(per_group, "g", "left").select(
         F.col("g").alias(group), "n", F.col("vmin").alias("min"), F.col("vmax").alias("max"),
         F.transform(F.coalesce(F.col("qs"), F.array()), lambda s: s["q"]).alias("quantiles"))

@@ -1,7 +1,7 @@
 """Model tuning, evaluation, selection and saving.
 
 Both families are tuned by 5-fold cross-validated exact ROC-AUC on the train
-split (``CrossValidator`` with an explicit fold column, fits run in parallel),
+split (all fits of an explicit fold column run in parallel),
 refit on all train rows, and evaluated on the test rows.  Logistic regression
 is kept only when its test ROC-AUC is strictly higher.  The saved model carries
 its scaling and WoE stages, so it scores raw customer features.

@@ -26,15 +26,14 @@ def test_bracketed_quantiles_match_brute_force(spark):
     rows += [("e", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     fractions = [(1, 5), (1, 4), (1, 2), (3, 4), (4, 5)]
-    for limit in (0, 10**9):
-        got = {r["g"]: r for r in exact_quantiles(df, "g", "v", fractions, accuracy=100,
-                                                  whole_group_limit=limit).collect()}
+    for accuracy in (10, 100, 10_000):
+        got = {r["g"]: r for r in exact_quantiles(df, "g", "v", fractions, accuracy=accuracy).collect()}
         assert "e" not in got
         for g in "abcd":
             vals = np.sort([v for k, v in rows if k == g])
             expect = np.quantile(vals, [j / d for j, d in fractions], method="linear")
             assert got[g]["n"] == len(vals)
-            assert np.allclose(got[g]["quantiles"], expect, rtol=1e-12, atol=1e-12), (g, limit)
+            assert np.allclose(got[g]["quantiles"], expect, rtol=1e-12, atol=1e-12), (g, accuracy)
 
 
 def test_event_time_ignores_session_zone(spark):
