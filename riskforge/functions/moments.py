@@ -7,8 +7,9 @@ columns sum as longs, fractional ones as decimals (ten decimal places, far
 beyond money precision).  Mean and variance are then one rounding away from
 the exact value, identical for identical inputs on any partitioning.
 
-Squares are exact for values of up to six decimals below 10^12.  If a customer
-has any other value, the usual floating-point deviation is taken instead.
+Squares are exact for values of up to six decimals below 10^12, among them sums
+such as 2084.7799999999997 that miss their decimal by rounding alone.  If a
+customer has any other value, the usual floating-point deviation is taken instead.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from pyspark.sql import functions as F
 
 FRACTION_TYPE = "decimal(30,10)"
 _SQUARED_TYPE = "decimal(18,6)"
+_NOISE = 1e-15
 
 
 def moment_aggregates(x: Column, prefix: str, integral: bool) -> list[Column]:
     """Partial-aggregate friendly count, sums and plain deviation of a column."""
     v = x.cast("long") if integral else x.cast(FRACTION_TYPE)
     fine = x.cast("long") if integral else x.try_cast(_SQUARED_TYPE)
-    exact = F.when(fine.cast("double") == x.cast("double"), fine)
+    off = F.abs(fine.cast("double") - x.cast("double"))
+    exact = F.when(off <= F.abs(x.cast("double")) * F.lit(_NOISE), fine)
     return [F.count(x).alias(f"{prefix}__n"), F.sum(v).alias(f"{prefix}__s1"),
             F.try_sum(exact * exact).alias(f"{prefix}__s2"), F.count(exact).alias(f"{prefix}__exact"),
             F.stddev_samp(x.cast("double")).alias(f"{prefix}__plain")]
