@@ -29,6 +29,7 @@ def quantile_bin_edges(long: DataFrame, q: int = 5, **kwargs) -> DataFrame:
     """(feature, edges, bins) for features with at least two distinct values.
 
     Edges are the exact 0, 1/q, ..., 1 quantiles, ascending, duplicates removed.
+    Further arguments go to :func:`exact_quantiles`.
     """
     fractions = QUINTILES if q == 5 else [(j, q) for j in range(1, q)]
     qs = exact_quantiles(long, "feature", "value", fractions, **kwargs)
@@ -53,10 +54,10 @@ def approx_quantile_bin_edges(long: DataFrame, q: int = 5, accuracy: int = 10_00
 
 
 def feature_ranges(long: DataFrame) -> DataFrame:
-    """(feature, n, vmin, vmax, distinct_values) over non-null values."""
+    """(feature, vmin, vmax, distinct_values) over non-null values, repeated or not."""
     vals = long.filter(F.col("value").isNotNull())
     return vals.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.min("value").alias("vmin"), F.max("value").alias("vmax"),
+        F.min("value").alias("vmin"), F.max("value").alias("vmax"),
         F.count_distinct("value").alias("distinct_values"))
 
 

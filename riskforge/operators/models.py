@@ -16,10 +16,11 @@ state in a JSON param, so they save and load with the pipeline.
 from __future__ import annotations
 
 import json
+import warnings
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasInputCol, HasLabelCol, HasOutputCol
@@ -131,7 +132,8 @@ class PenalisedLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol, Defaul
     ``regParam = 1 / (C * n)`` with n the rows of that fit (a cross-validation
     fold differs in n).  The intercept is not penalised.  The solver runs to a
     tight tolerance so the unique optimum is reached; ``maxIter`` is the grid
-    label of the candidate and does not limit it.
+    label of the candidate and does not limit it.  A fit that stops at the
+    solver's own limit, short of the optimum, warns.
     """
 
     C = Param(Params._dummy(), "C", "inverse regularisation strength", typeConverter=TypeConverters.toFloat)
@@ -146,12 +148,15 @@ class PenalisedLogisticRegression(Estimator, HasFeaturesCol, HasLabelCol, Defaul
     def _fit(self, dataset: DataFrame):
         n = dataset.count()
         c = self.getOrDefault(self.C)
-        lr = LogisticRegression(
+        limit = max(SOLVER_MAX_ITER, self.getOrDefault(self.maxIter))
+        model = LogisticRegression(
             featuresCol=self.getFeaturesCol(), labelCol=self.getLabelCol(),
             regParam=1.0 / (c * max(n, 1)), elasticNetParam=0.0, standardization=False,
-            fitIntercept=True, family="binomial", maxIter=max(SOLVER_MAX_ITER, self.getOrDefault(self.maxIter)),
-            tol=SOLVER_TOL)
-        return lr.fit(dataset)
+            fitIntercept=True, family="binomial", maxIter=limit,
+            tol=SOLVER_TOL).fit(dataset)
+        if model.summary.totalIterations >= limit:
+            warnings.warn(f"logistic regression with C = {c} stopped after {limit} steps, short of its optimum", RuntimeWarning)
+        return model
 
 
 def random_forest(n_estimators: int = 100, max_depth: int | None = 20, min_samples_split: int = 5,
@@ -169,6 +174,14 @@ def random_forest(n_estimators: int = 100, max_depth: int | None = 20, min_sampl
         featureSubsetStrategy="sqrt", subsamplingRate=1.0, seed=seed, cacheNodeIds=True)
 
 
+def warn_of_cut_trees(forest: RandomForestClassificationModel) -> None:
+    """Warn when a forest without a depth limit has trees as deep as MLlib allows."""
+    if forest.getMaxDepth() == UNLIMITED_DEPTH:
+        cut = sum(tree.depth >= UNLIMITED_DEPTH for tree in forest.trees)
+        if cut:
+            warnings.warn(f"{cut} trees reached the depth limit of {UNLIMITED_DEPTH}", RuntimeWarning)
+
+
 def with_risk(scored: DataFrame, probability: str = "probability") -> DataFrame:
     """Append risk_probability (class-1 probability) and is_high_risk (> 0.5)."""
     p = vector_to_array(F.col(probability))[1]

@@ -4,17 +4,14 @@ Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
 one task's memory, which fails for a feature over billions of customers.  The
 exact path here works alike at every size:
 
-1. one aggregate gives each group's count, extremes and, from a mergeable sketch
-   with a rank error of at most ``n / accuracy``, two values that enclose each
-   target;
-2. these values cut the group's distinct values into slices, whose exact counts
-   tell which slice holds a target's rank;
-3. only those slices are ranked, each about ``6 n / accuracy`` rows or a single
-   value.
-
-The sketch decides how much is ranked, never the result.  Quantiles are linearly
-interpolated at 0-based position ``(n - 1) * j / d``, computed in integer
-arithmetic so the positions are exact.
+1. one aggregate counts the rows of each distinct value of a group;
+2. these are dealt out in order of group and value, so a partition holds a run
+   of neighbouring values, and the row counts of the runs tell which run holds a
+   target's rank;
+3. only those runs are ranked, each within its own partition.
+
+Quantiles are linearly interpolated at 0-based position ``(n - 1) * j / d``,
+computed in integer arithmetic so the positions are exact.
 """
 
 from __future__ import annotations
@@ -27,17 +24,6 @@ from riskforge.session import reuse
 DEFAULT_ACCURACY = 10_000
 
 
-def _prepare(long: DataFrame, group: str, value: str) -> DataFrame:
-    return (long.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-            .filter(F.col("v").isNotNull()))
-
-
-def _enclosing(fractions: list[tuple[int, int]], accuracy: int) -> list[float]:
-    """Probabilities three rank errors either side of each target."""
-    delta = 3.0 / accuracy
-    return [min(1.0, max(0.0, j / d + side)) for j, d in fractions for side in (-delta, delta)]
-
-
 def _targets(sizes: DataFrame, fractions: list[tuple[int, int]]) -> DataFrame:
     """One row per (group, target): the ranks r0 and r1 it lies between, and its share of the way."""
     items = []
@@ -51,34 +37,30 @@ def _targets(sizes: DataFrame, fractions: list[tuple[int, int]]) -> DataFrame:
 
 
 def exact_quantiles(long: DataFrame, group: str, value: str, fractions: list[tuple[int, int]],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    rows: str | None = None) -> DataFrame:
     """Per group: ``n``, ``min``, ``max`` and ``quantiles`` (array aligned with ``fractions``).
 
-    ``fractions`` are (j, d) pairs for the probability j / d.  NULL values are
-    ignored; groups with no value are absent.  Tables of one row per group,
-    slice or target are broadcast; none grows with the rows.
+    ``fractions`` are (j, d) pairs for the probability j / d.  ``rows`` names a
+    column saying how many rows each given row stands for; without it, one.  NULL
+    values are ignored; groups with no value are absent.  Tables of one row per
+    group, run or target are broadcast; none grows with the rows.
     """
-    base = _prepare(long, group, value)
-    probs = _enclosing(fractions, accuracy)
-    sizes = reuse(base.groupBy("g").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("vmin"), F.max("v").alias("vmax"),
-        F.percentile_approx("v", probs, accuracy).alias("cuts")))
-    # A value equal to a cut gets a slice of its own, so a very common value never draws others in.
-    cuts = [F.col("cuts")[i] for i in range(len(probs))]
-    part = sum(((c < F.col("v")).cast("int") + (c <= F.col("v")).cast("int") for c in cuts), F.lit(0))
-    values = reuse(base.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
-                   .join(F.broadcast(sizes.select("g", "cuts")), "g").select("g", "v", "c", part.alias("part")))
-    earlier = Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    slices = (values.groupBy("g", "part").agg(F.sum("c").alias("rows"))
-              .withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
-    targets = _targets(sizes, fractions)
-    ranks = targets.select("g", "k", "frac", F.posexplode(F.array("r0", "r1")).alias("end", "rank"))
-    wanted = reuse(ranks.join(slices, "g").where("rank >= start and rank < start + rows")
-                   .select("g", "part", "start", "k", "frac", "end", "rank"))
-    within = Window.partitionBy("g", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (values.join(F.broadcast(wanted.select("g", "part").distinct()), ["g", "part"], "left_semi")
+    count = F.count(F.lit(1)) if rows is None else F.sum(rows)
+    values = (long.groupBy(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).agg(count.alias("c"))
+              .where("v is not null"))
+    # Kept, so that every later step sees the same partitions.
+    values = reuse(values.repartitionByRange("g", "v").withColumn("run", F.spark_partition_id()))
+    earlier = Window.partitionBy("g").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = reuse(values.groupBy("g", "run").agg(F.sum("c").alias("rows"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+                 .withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
+    sizes = runs.groupBy("g").agg(F.sum("rows").alias("n"), F.min("vmin").alias("vmin"), F.max("vmax").alias("vmax"))
+    ranks = _targets(sizes, fractions).select("g", "k", "frac", F.posexplode(F.array("r0", "r1")).alias("end", "rank"))
+    wanted = (ranks.join(runs, "g").where("rank >= start and rank < start + rows")
+              .select("g", "run", "start", "k", "frac", "end", "rank"))
+    within = Window.partitionBy("g", "run").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (values.join(F.broadcast(wanted.select("g", "run").distinct()), ["g", "run"], "left_semi")
               .withColumn("upto", F.sum("c").over(within)))
-    found = (ranked.join(F.broadcast(wanted), ["g", "part"])
+    found = (ranked.join(F.broadcast(wanted), ["g", "run"])
              .where("rank >= start + upto - c and rank < start + upto")
              .groupBy("g", "k", "frac").agg(F.max(F.when(F.col("end") == 0, F.col("v"))).alias("v0"),
                                             F.max(F.when(F.col("end") == 1, F.col("v"))).alias("v1")))
@@ -96,7 +78,7 @@ def approx_quantiles(long: DataFrame, group: str, value: str, probs: list[float]
     Each returned quantile is a data value whose rank is within ``n / accuracy``
     of the target; one partial aggregate, no sort.
     """
-    base = _prepare(long, group, value)
+    base = long.select(F.col(group).alias("g"), F.col(value).cast("double").alias("v")).where("v is not null")
     return base.groupBy("g").agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("min"), F.max("v").alias("max"),
         F.percentile_approx("v", probs, accuracy).alias("quantiles")).withColumnRenamed("g", group)

@@ -7,6 +7,8 @@ high-risk segment.  The flagged id is decided once, at fit time.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -75,7 +77,9 @@ def fit_kmeans(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 30
     first, so the seeded k-means|| initialisation does not depend on how the
     feed happened to be split into files.  MLlib runs Lloyd iterations until no
     centre moves; a final check re-assigns and re-averages until every centre is
-    the mean of its members, then centres are numbered in ascending order.
+    the mean of its members, then centres are numbered in ascending order.  Both
+    together take at most ``max_iter`` rounds; centres that still move then are
+    returned with a warning.
     """
     spark = scaled.sparkSession
     parts = layout_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -85,14 +89,17 @@ def fit_kmeans(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 30
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, initMode="k-means||",
                    distanceMeasure="euclidean").fit(vec)
     centres = sorted(tuple(float(x) for x in c) for c in model.clusterCenters())
-    for _ in range(max_iter):
+    rounds = model.summary.numIter
+    while True:
         assigned = assign_to_centres(scaled, centres)
         means = sorted(_member_means(assigned))
         if len(means) == len(centres) and all(
                 abs(a - b) <= 1e-12 * max(1.0, abs(a)) for m, c in zip(means, centres) for a, b in zip(m, c)):
             return means
-        centres = means
-    return centres
+        if rounds >= max_iter:
+            warnings.warn(f"k-means stopped after {max_iter} rounds while centres still moved", RuntimeWarning)
+            return centres
+        centres, rounds = means, rounds + 1
 
 
 def centres_table(spark, centres: list[tuple[float, float, float]],

@@ -10,7 +10,8 @@ Label 1 is "bad", 0 is "good".  With eps = 1e-10 and per-feature totals G, B:
     iv  = sum over bins with a WoE of (dist_good - dist_bad) * woe
 
 Counting is one partial aggregate over the long ``(feature, value, label)``
-rows; everything after it works on a table of at most features x bins rows.
+rows to one row per distinct value, which bin edges can be taken from as well;
+everything after the binning works on at most features x bins rows.
 """
 
 from __future__ import annotations
@@ -27,12 +28,18 @@ EPS = 1e-10
 IV_THRESHOLD = 0.02
 
 
-def bin_counts(labelled: DataFrame, edges: DataFrame, label: str = "is_high_risk") -> DataFrame:
-    """Good and bad counts per (feature, bin), empty bins included, with lo and hi."""
-    binned = (labelled.join(F.broadcast(edges.select("feature", "edges")), "feature")
+def value_counts(labelled: DataFrame, label: str = "is_high_risk") -> DataFrame:
+    """(feature, value, good, bad, rows): how many customers of each class have each value."""
+    return labelled.groupBy("feature", "value").agg(
+        F.count_if(F.col(label) == 0).alias("good"), F.count_if(F.col(label) == 1).alias("bad"),
+        F.count(F.lit(1)).alias("rows"))
+
+
+def bin_counts(values: DataFrame, edges: DataFrame) -> DataFrame:
+    """Good and bad counts per (feature, bin) from :func:`value_counts`, empty bins included, with lo and hi."""
+    binned = (values.join(F.broadcast(edges.select("feature", "edges")), "feature")
               .withColumn("bin", bin_index(F.col("value"), F.col("edges"))))
-    counts = binned.groupBy("feature", "bin").agg(
-        F.count_if(F.col(label) == 0).alias("good"), F.count_if(F.col(label) == 1).alias("bad"))
+    counts = binned.groupBy("feature", "bin").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
     grid = edges.select("feature", "edges", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"))
     return (grid.join(counts, ["feature", "bin"], "left")
             .select("feature", F.col("bin").cast("int").alias("bin"),
@@ -57,17 +64,15 @@ def woe_from_counts(counts: DataFrame) -> DataFrame:
 
 def woe_table(labelled: DataFrame, edges: DataFrame, label: str = "is_high_risk") -> DataFrame:
     """feature, bin, lo, hi, good, bad, dist_good, dist_bad, woe."""
-    return woe_from_counts(bin_counts(labelled, edges, label))
+    return woe_from_counts(bin_counts(value_counts(labelled, label), edges))
 
 
-def smoothed_woe_table(labelled: DataFrame, edges: DataFrame, alpha: float = 0.5,
-                       label: str = "is_high_risk") -> DataFrame:
-    """WoE with ``alpha`` added to every bin's good and bad count.
+def smoothed_woe(counts: DataFrame, alpha: float = 0.5) -> DataFrame:
+    """WoE from per-bin counts with ``alpha`` added to every bin's good and bad count.
 
     Single-class bins get finite values, symmetric between all-good and all-bad
     bins, and empty bins a WoE of ln(G' / B') instead of NULL.
     """
-    counts = bin_counts(labelled, edges, label)
     per_feature = Window.partitionBy("feature")
     g = F.col("good") + F.lit(alpha)
     b = F.col("bad") + F.lit(alpha)

@@ -21,7 +21,7 @@ from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import confusion_metrics, evaluation_row, roc_auc_table
 from riskforge.operators.models import random_forest, with_risk
 from riskforge.operators.scoring import score_requests, validate_requests
-from riskforge.operators.woe import smoothed_woe_table
+from riskforge.operators.woe import bin_counts, smoothed_woe
 from riskforge.plans import features, jobs, request_model, train as training, training_table as tt
 from riskforge.session import cache_scope, materialize, reuse, right_size, shared_dir
 from riskforge.sources.tables import read_score_requests, read_transactions, table_path
@@ -205,7 +205,7 @@ def approx_quantile_bin_edges(spark, folder):
 @scoped
 def equal_width_bin_edges(spark, folder):
     from riskforge.operators.binning import equal_width_bin_edges as ew
-    return ew(_artifacts(spark, folder).long)
+    return ew(_artifacts(spark, folder).values)
 
 
 @scoped
@@ -226,7 +226,7 @@ def woe_table_equal_width(spark, folder):
 @scoped
 def woe_smoothed(spark, folder):
     a = _artifacts(spark, folder)
-    return smoothed_woe_table(a.long, a.edges.filter(F.col("bins") >= 2))
+    return smoothed_woe(bin_counts(a.values, a.edges.filter(F.col("bins") >= 2)))
 
 
 @scoped

@@ -21,7 +21,7 @@ from pyspark.util import inheritable_thread_target
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import evaluation_row
 from riskforge.operators.models import (
-    PenalisedLogisticRegression, WoeVectorModel, ZScoreMapModel, assemble, random_forest, with_risk,
+    PenalisedLogisticRegression, WoeVectorModel, ZScoreMapModel, assemble, random_forest, warn_of_cut_trees, with_risk,
 )
 from riskforge.operators.sampling import stratified_folds, stratified_split
 from riskforge.plans.training_table import LABEL, WoeArtifacts
@@ -62,30 +62,23 @@ def cross_validate(make_estimator, candidates: list, train: DataFrame, paralleli
     Every (candidate, fold) fit is an independent Spark job chain, so all of
     them are submitted through one thread pool rather than fold after fold:
     small fits are dominated by per-job latency, and running them side by side
-    keeps the cluster busy.  Each fold's train and held-out rows are cached once.
+    keeps the cluster busy.  All of them filter one cached table by its fold column.
     """
     spark = train.sparkSession
     parallelism = parallelism or default_parallelism(spark)
     train, _ = right_size(train)
-    splits = {k: (reuse(train.filter(F.col("fold") != k)), reuse(train.filter(F.col("fold") == k)))
-              for k in range(folds)}
-    for fit_rows, held_out in splits.values():
-        fit_rows.count()
-        held_out.count()
+    train = train if train.is_cached else reuse(train)
+    train.count()
     evaluator = _evaluator()
 
     def run(task):
         ci, k = task
-        fit_rows, held_out = splits[k]
-        model = make_estimator(candidates[ci]).fit(fit_rows)
-        return ci, k, float(evaluator.evaluate(model.transform(held_out)))
+        model = make_estimator(candidates[ci]).fit(train.filter(F.col("fold") != k))
+        return ci, k, float(evaluator.evaluate(model.transform(train.filter(F.col("fold") == k))))
 
     tasks = [(ci, k) for ci in range(len(candidates)) for k in range(folds)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         results = list(pool.map(inheritable_thread_target(run), tasks))
-    for fit_rows, held_out in splits.values():
-        fit_rows.unpersist()
-        held_out.unpersist()
     sums = [0.0] * len(candidates)
     for ci, _, auc in results:
         sums[ci] += auc
@@ -144,6 +137,8 @@ def grid_search_rf(train: DataFrame, trees=None, depths=None, min_splits=None,
     means = cross_validate(_rf, candidates, train, parallelism)
     best = _best(means)
     model = _rf(candidates[best]).fit(train) if refit else None
+    if model is not None:
+        warn_of_cut_trees(model)
     return GridResult([(*cand, m) for cand, m in zip(candidates, means)], best, model)
 
 

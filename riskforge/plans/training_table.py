@@ -1,10 +1,10 @@
 """Training tables: labelled customers, fitted bins and WoE, selected features.
 
 The chain is: customer features (one aggregation) -> z-scores -> inner join with
-the proxy label -> long form -> exact quantile edges -> WoE table -> IV ->
-selection -> encoding.  The labelled, scaled population is customer-sized and
-read by several jobs, so it is materialised once; every fitted artefact after
-it (edges, WoE, IV) is at most features x bins rows.
+the proxy label -> class counts per feature value -> exact quantile edges -> WoE
+table -> IV -> selection -> encoding.  The labelled, scaled population is customer-sized and
+read by several jobs, so it is materialised once, and expanded to one row per
+feature once: edges, WoE and IV all follow from the counts.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from riskforge.operators import segments
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.binning import equal_width_bin_edges, feature_ranges, quantile_bin_edges
 from riskforge.operators.sampling import stratified_split
-from riskforge.operators.woe import IV_THRESHOLD, WoeFit, encode_long, information_value, woe_table
+from riskforge.operators.woe import (
+    IV_THRESHOLD, WoeFit, bin_counts, encode_long, information_value, value_counts, woe_from_counts,
+)
 from riskforge.plans.features import FeatureStage, feature_positions, fit_feature_stage, scale, to_long
 from riskforge.session import materialize, reuse
 
@@ -33,6 +35,7 @@ class WoeArtifacts:
     stage: FeatureStage
     population: DataFrame  # wide scaled features with the label, one row per customer
     long: DataFrame        # (CustomerId, is_high_risk, feature, value)
+    values: DataFrame      # (feature, value, good, bad, rows) of the customers fitted on
     edges: DataFrame       # (feature, edges, bins)
     table: DataFrame       # WoE table
     fit: WoeFit
@@ -61,12 +64,15 @@ def fit_woe(stage: FeatureStage, population: DataFrame, names: list[str] | None
             fit_filter=None) -> WoeArtifacts:
     """Fit quantile edges and WoE on the population (optionally on a subset of rows)."""
     names = names or stage.names
-    long = to_long(population, stage, [KEY, LABEL]).filter(F.col("feature").isin(names))
-    fit_rows = long if fit_filter is None else long.join(fit_filter, KEY, "left_semi")
-    edges = reuse(quantile_bin_edges(fit_rows))
-    table = reuse(woe_table(fit_rows, edges.filter(F.col("bins") >= 2)))
+    def expand(customers: DataFrame) -> DataFrame:
+        return to_long(customers, stage, [KEY, LABEL]).filter(F.col("feature").isin(names))
+
+    fitted_on = population if fit_filter is None else population.join(fit_filter, KEY, "left_semi")
+    values = reuse(value_counts(expand(fitted_on), LABEL))
+    edges = reuse(quantile_bin_edges(values, rows="rows"))
+    table = reuse(woe_from_counts(bin_counts(values, edges.filter(F.col("bins") >= 2))))
     fit = WoeFit.collect(names, edges.filter(F.col("bins") >= 2), table)
-    return WoeArtifacts(stage, population, long, edges, table, fit, names)
+    return WoeArtifacts(stage, population, expand(population), values, edges, table, fit, names)
 
 
 def encoded_map(artifacts: WoeArtifacts, features: list[str]):
@@ -96,7 +102,7 @@ def given_centre_artifacts(transactions: DataFrame) -> WoeArtifacts:
 
 def constant_features(artifacts: WoeArtifacts) -> DataFrame:
     """feature, distinct_values, bins, is_constant over the labelled population."""
-    ranges = feature_ranges(artifacts.long)
+    ranges = feature_ranges(artifacts.values)
     return (ranges.join(artifacts.edges.select("feature", "bins"), "feature", "left")
             .select("feature", F.col("distinct_values").cast("long").alias("distinct_values"),
                     F.when(F.col("distinct_values") <= 1, F.lit(0))
@@ -106,8 +112,8 @@ def constant_features(artifacts: WoeArtifacts) -> DataFrame:
 
 def equal_width_woe(artifacts: WoeArtifacts) -> DataFrame:
     """WoE table over equal-width bins with each feature's IV repeated on its rows."""
-    edges = equal_width_bin_edges(artifacts.long)
-    table = woe_table(artifacts.long, edges)
+    edges = equal_width_bin_edges(artifacts.values)
+    table = woe_from_counts(bin_counts(artifacts.values, edges))
     term = F.when(F.col("woe").isNotNull(), (F.col("dist_good") - F.col("dist_bad")) * F.col("woe"))
     from pyspark.sql import Window
     return table.withColumn("iv", F.coalesce(F.sum(term).over(Window.partitionBy("feature")), F.lit(0.0)))

@@ -18,7 +18,7 @@ from riskforge.plans import runs
 from riskforge.sources.tables import read_transactions, table_path
 
 
-def test_bracketed_quantiles_match_brute_force(spark):
+def test_exact_quantiles_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
     for g, n in (("a", 1), ("b", 2), ("c", 57), ("d", 4001)):
@@ -26,14 +26,15 @@ def test_bracketed_quantiles_match_brute_force(spark):
     rows += [("e", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     fractions = [(1, 5), (1, 4), (1, 2), (3, 4), (4, 5)]
-    for accuracy in (10, 100, 10_000):
-        got = {r["g"]: r for r in exact_quantiles(df, "g", "v", fractions, accuracy=accuracy).collect()}
+    counted = df.groupBy("g", "v").agg(F.count(F.lit(1)).alias("times"))
+    for given, times in ((df, None), (df.repartition(5), None), (counted, "times")):
+        got = {r["g"]: r for r in exact_quantiles(given, "g", "v", fractions, rows=times).collect()}
         assert "e" not in got
         for g in "abcd":
             vals = np.sort([v for k, v in rows if k == g])
             expect = np.quantile(vals, [j / d for j, d in fractions], method="linear")
             assert got[g]["n"] == len(vals)
-            assert np.allclose(got[g]["quantiles"], expect, rtol=1e-12, atol=1e-12), (g, accuracy)
+            assert np.allclose(got[g]["quantiles"], expect, rtol=1e-12, atol=1e-12), (g, times)
 
 
 def test_event_time_ignores_session_zone(spark):
