@@ -31,8 +31,7 @@ from riskforge.streaming import customer_state, requests as request_stream
 def scoped(fn):
     """Run a fitting job inside a cache scope and return its written result.
 
-    The job's result is small (one row per customer or feature at most); it is
-    written under the shared folder, and every table the job kept for reuse is
+    The result is written in full under the shared folder, and every table the job kept for reuse is
     released before returning, so a session can run job after job.
     """
     @functools.wraps(fn)
@@ -292,6 +291,7 @@ def stratified_folds(spark, folder):
     return folds(tt.split_population(_artifacts(spark, folder))).select(KEY, "is_high_risk", "fold")
 
 
+@scoped
 def score_given_weights(spark, folder):
     scaled = segments.scaled_rfm(transactions(spark, folder))
     margin = -1 + 0.8 * F.col("Recency_z") - 0.5 * F.col("Frequency_z") - 0.5 * F.col("Monetary_z")
@@ -492,8 +492,10 @@ def missing_percent(spark, folder):
     return profile.missing_percent(transactions(spark, folder))
 
 
+@scoped
 def numeric_describe(spark, folder):
-    return profile.numeric_describe(transactions(spark, folder))
+    # One file keeps the order of the few rows.
+    return profile.numeric_describe(transactions(spark, folder)).coalesce(1)
 
 
 def approx_numeric_describe(spark, folder):
@@ -527,6 +529,7 @@ def correlation_matrix(spark, folder):
     return profile.correlation_matrix(transactions(spark, folder))
 
 
+@scoped
 def profile_report(spark, folder):
     """Run every profile section once and write each under the work folder."""
     tx = transactions(spark, folder)

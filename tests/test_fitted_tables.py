@@ -174,6 +174,15 @@ def test_streamed_statistics_equal_the_batch(spark, sf001):
     assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty()
 
 
+def test_profile_report_writes_every_section(spark, sf001):
+    sections = {r["section"]: r for r in runs.profile_report(spark, sf001).collect()}
+    assert {"preview", "missing_percent", "density_curve", "correlation_matrix"} < set(sections)
+    for name in ("column_overview", "numeric_describe", "histogram", "box_stats"):
+        written, direct = spark.read.parquet(sections[name]["path"]), getattr(runs, name)(spark, sf001)
+        assert sections[name]["rows"] == direct.count() > 0
+        assert {r[0] for r in written.collect()} == {r[0] for r in direct.collect()}
+
+
 def test_limits_are_reported(spark, monkeypatch):
     """Small made-up points: no fit reaches its end within one step."""
     points = spark.createDataFrame(
