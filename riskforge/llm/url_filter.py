@@ -34,6 +34,7 @@ RULES = [
 ]
 
 _LINK = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
+_BASE = r"(?is)<base\b[^>]*?\bhref\s*=\s*[\"']?([^\"'\s>]+)"
 _REFRESH = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*?\burl\s*=\s*[\"']?([^\"'\s>]+)"
 
 
@@ -57,16 +58,45 @@ def match_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """A path that starts with ``/``, its ``.`` and ``..`` segments followed."""
+    parts = F.split(path, "/", -1)
+    up = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    walked = F.aggregate(parts, F.slice(parts, 1, 0), lambda done, x: F.when(x == "..", up(done)).when(x == ".", done).otherwise(
+        F.concat(done, F.array(x))))
+    return F.concat(F.array_join(walked, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))
+
+
+def resolve(target: Column, base: Column) -> Column:
+    """The URL that ``target`` means on a page at ``base``; absolute targets stay as they are.
+
+    Null if the base has no host and the target is relative.
+    """
+    site = F.regexp_extract(base, r"(?s)^[^/?#]*://[^/?#]+", 0)
+    path = F.regexp_extract(base, r"(?s)^[^/?#]*://[^/?#]+([^?#]*)", 1)
+    own, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    beside = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"(?s)^.*/", 0))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(site == "", F.lit(None))
+            .when(target.startswith("//"), F.concat(F.regexp_extract(site, "^[^/]*", 0), target))
+            .when(target.startswith("#"), F.concat(F.regexp_extract(base, r"(?s)^[^#]*", 0), target))
+            .when(target.startswith("?"), F.concat(site, path, target))
+            .otherwise(F.concat(site, _without_dots(F.when(own.startswith("/"), own).otherwise(F.concat(beside, own))), rest)))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Pairs ``source``, ``target`` of URLs: canonical links and refresh redirects in the pages' html.
 
-    Only absolute targets count.  They may name pages that are not in the table.
+    Relative targets are resolved against the page's URL, or its base element if
+    it has one.  Targets may name pages that are not in the table.
     """
-    targets = F.filter(F.array(*[F.regexp_extract("html", p, 1) for p in (_LINK, _REFRESH)]),
-                       lambda t: t.contains("://"))
     likely = F.col("html").rlike(r"(?i)canonical|http-equiv\s*=\s*[\"']?refresh")
+    targets = F.array(*[F.regexp_extract("html", p, 1) for p in (_LINK, _REFRESH)])
+    base = F.regexp_extract("html", _BASE, 1)
     return (pages.where("url is not null").where(likely)
-            .select(F.col("url").alias("source"), F.explode(targets).alias("target")))
+            .select(F.col("url").alias("source"), F.when(base == "", F.col("url")).otherwise(resolve(base, F.col("url"))).alias("base"),
+                    F.explode(targets).alias("target")).where("target <> ''")
+            .select("source", resolve(F.col("target"), F.col("base")).alias("target")).where(F.col("target").contains("://")))
 
 
 def filter_urls(pages: DataFrame, links: DataFrame, rules: list[UrlRule] = RULES) -> DataFrame:

@@ -150,6 +150,23 @@ def test_url_verdicts_and_aliases(spark):
     assert {verdicts(links.union(spark.createDataFrame([(urls[6], urls[1])], links.schema)))[i][1] for i in (5, 6, 7)} == {"allow"}
 
 
+def test_relative_link_targets_are_resolved(spark):
+    refresh = lambda to: f"<meta http-equiv='refresh' content='0; url={to}'>"
+    rows = [(1, "http://x.net/old", refresh("/es/new")), (2, "http://y.org/a", '<link rel="canonical" href="//z.net/fr/1">'),
+            (3, "http://x.net/es", refresh("es/page.html")), (4, "http://x.net/a/b/c?q", refresh("../../es/./p?r#s")),
+            (5, "http://x.net/b", refresh("/ok?next=http://x.net/es/new")), (6, "http://x.net/d", "<base href='/es/'>" + refresh("f")),
+            (7, "http://x.net", refresh("es/g")), (8, "no host", refresh("/es/new")), (9, "http://x.net/h", refresh("https://q.net/es/")),
+            (10, "http://x.net/i", refresh("mailto:a@x.net"))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    links = url_filter.alias_links(pages)
+    assert {r.source: r.target for r in links.collect()} == {
+        "http://x.net/old": "http://x.net/es/new", "http://y.org/a": "http://z.net/fr/1", "http://x.net/es": "http://x.net/es/page.html",
+        "http://x.net/a/b/c?q": "http://x.net/es/p?r#s", "http://x.net/b": "http://x.net/ok?next=http://x.net/es/new",
+        "http://x.net/d": "http://x.net/es/f", "http://x.net": "http://x.net/es/g", "http://x.net/h": "https://q.net/es/"}
+    got = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, links).collect()}
+    assert {i for i, v in got.items() if v == "block"} == {1, 2, 3, 4, 6, 7, 9}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Invented harmless words stand for insults."""
     rng = random.Random(2)
