@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskforge.llm import bpe, decontamination, ngram_join, substring_dedup, toxicity
 from riskforge.llm.queries import TOXIC, vocabulary
-from riskforge.session import scratch_path
+from riskforge.session import materialize, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,11 +22,29 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.where(F.col("toxicity") < TOXIC).select(*docs.columns)
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number that no other row has and that grows with doc_id.
+
+    It is the doc_id itself if every row has one of its own.  Otherwise the rows
+    are numbered in order, those without doc_id last, and written once: numbers
+    given anew in each read could differ.
+    """
+    shared = docs.groupBy("doc_id").count().where("doc_id is null or count > 1")
+    if shared.isEmpty():
+        return docs.withColumn("_row", F.col("doc_id"))
+    in_order = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return materialize(in_order.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles: the smallest doc_id."""
-    groups = ngram_join.similar_groups(docs)
-    kept = groups.where("doc_id = component_id or doc_id is null").select("doc_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group that shares four fifths of its five-word shingles: the smallest doc_id.
+
+    Only texts decide: rows without doc_id, or with the same one, are documents of their own.
+    """
+    rows = number_rows(docs)
+    groups = ngram_join.similar_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,10 +52,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Texts without such a passage keep their white space.
     """
-    found = substring_dedup.remove_repeats(docs).select(F.col("doc_id").alias("id"), F.struct("n_removed", "kept").alias("found"))
-    text = F.when(F.col("found.n_removed") > 0, F.col("found.kept")).otherwise(F.col("text"))
-    cut = docs.join(found, docs["doc_id"].eqNullSafe(found["id"])).where("found.n_removed = 0 or found.kept <> ''")
-    return cut.select(*[{"text": text, "n_chars": F.length(text).cast("long")}.get(c, docs[c]).alias(c) for c in docs.columns])
+    rows = number_rows(docs)
+    found = substring_dedup.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), F.struct("n_removed", "kept").alias("_found"))
+    text = F.when(F.col("_found.n_removed") > 0, F.col("_found.kept")).otherwise(F.col("text"))
+    cut = rows.join(found, "_row").where("_found.n_removed = 0 or _found.kept <> ''")
+    return cut.select(*[{"text": text, "n_chars": F.length(text).cast("long")}.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
