@@ -62,8 +62,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    leaks = decontamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0")
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = number_rows(docs)
+    leaks = decontamination.find_contamination(rows.select(F.col("_row").alias("doc_id"), "text"),
+                                               spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0")
+    return rows.join(leaks.select(F.col("doc_id").alias("_row")), "_row", "left_anti").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

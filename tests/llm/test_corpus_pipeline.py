@@ -22,3 +22,11 @@ def test_documents_without_an_id_of_their_own_are_kept(spark):
     similar = corpus_pipeline.drop_similar(spark, _table(spark, rows + copies), "")
     assert sorted(similar.collect(), key=str) == sorted(rows, key=str)
     assert sorted(corpus_pipeline.cut_repeats(spark, similar, "").collect(), key=str) == sorted(rows, key=str)
+
+
+def test_benchmark_passages_are_found_in_documents_without_an_id_of_their_own(spark, tmp_path):
+    spark.createDataFrame([(1, _text(1, 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leak = f"{_text(2)} {_text(1, 20)}"
+    clean = [(None, _text(3)), (5, _text(4)), (6, _text(5))]
+    kept = corpus_pipeline.drop_contaminated(spark, _table(spark, [(None, leak), (5, leak), (7, leak), *clean]), str(tmp_path))
+    assert sorted(kept.collect(), key=str) == sorted(clean, key=str)
