@@ -1,9 +1,9 @@
 """Main text of web pages, with templates learned per host.
 
-A page becomes a tree of its elements.  Trees of the same host are aligned with
-one of them by simple tree matching.  Text that stays the same at an aligned
-place on nearly all differing pages belongs to the host's template and is
-dropped; slots that vary are content.  Elements that by their tag or class hold
+A page becomes a tree of its elements.  Trees of the same host, and of the same
+layout on it, are aligned with one of them by simple tree matching.  Text that
+stays the same at an aligned place on nearly all differing pages belongs to the
+template and is dropped; slots that vary are content.  Elements that by their tag or class hold
 menus, adverts, comments and the like are never content.
 """
 
@@ -19,15 +19,22 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Text is template if it is equal on this share of a host's differing pages, of which there must be so many.
+#: Text is template if it is equal on this share of the differing pages, of which there must be so many.
 TEMPLATE_SHARE = 0.9
-TEMPLATE_PAGES = 10
+MANY_PAGES = 10
 #: Templates up to this number of characters are sent to every executor; more are joined by host.
 BROADCAST_CHARS = 50_000_000
 
 #: Deeper elements are flattened for the alignment; their text is kept.
 MAX_DEPTH = 60
 
+#: Levels of the tree that tell layouts apart, and elements that come and go with the article's text.
+LAYOUT_DEPTH = 4
+FLOW = set("h1 h2 h3 h4 h5 h6 p ul ol li dl dt dd blockquote pre figure figcaption picture video audio table address details "
+           "summary hr br img".split())
+#: Stands for all layouts of a host.
+ANY_LAYOUT = -1
+
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style noscript template svg math iframe object canvas title head".split())
 #: Elements that hold something other than the article.
@@ -203,55 +210,73 @@ def _mark(text: str) -> int:
     return crc32(text.encode("utf-8", "replace"))
 
 
-def _host(url: pd.Series) -> pd.Series:
-    return url.str.extract(r"://([^/?#]*)", expand=False).str.lower()
+def layout(tree: list) -> int:
+    """A number for the containers in the upper levels of a content tree, whatever text they hold."""
+    paths, stack = set(), [(tree, "", 0)]
+    while stack:
+        node, above, depth = stack.pop()
+        path = f"{above}/{node[0]}"
+        paths.add(path)
+        if depth < LAYOUT_DEPTH:
+            stack += [(c, path, depth + 1) for c in node[1] if not isinstance(c, int) and c[0] not in FLOW]
+    return _mark(" ".join(sorted(paths)))
+
 
+def _with_host(pages: DataFrame) -> DataFrame:
+    return pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)).alias("host"))
 
-def induce_templates(pages: DataFrame) -> DataFrame:
-    """Per host with constant text: ``host`` and ``template``, a tree with its constant blocks as JSON.
 
-    The page with the smallest id serves as the tree that the host's other pages
-    are aligned with.  Pages of equal content count once, so copies of one
-    article don't turn it into a template.  Votes are summed per host and block,
-    so a host with very many pages is spread over all tasks.
+def induce_templates(pages: DataFrame) -> DataFrame:
+    """Per host and layout with constant text: ``host``, ``layout`` and ``template``, a tree with its constant blocks as JSON.
+
+    Each host has a template of all its pages, under :data:`ANY_LAYOUT`, and one
+    for each of several layouts.  Of the pages with content, that with the
+    smallest id serves as the tree that the others are aligned with.  Pages of
+    equal content count once, so copies of one article don't turn it into a
+    template.  Votes are summed per block, so a host with very many pages is
+    spread over all tasks.
     """
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             found = [content_tree(h) for h in b["html"]]
-            marks = [[_mark(t) for t in texts] for _, texts in found]
-            yield pd.DataFrame({"host": _host(b["url"]), "page_id": b["page_id"],
-                                "outline": [json.dumps([tree, m]) for (tree, _), m in zip(found, marks)]})
+            yield pd.DataFrame({"host": b["host"], "page_id": b["page_id"], "layout": [layout(tree) for tree, _ in found],
+                                "outline": [json.dumps([tree, [*map(_mark, texts)]]) if texts else None for tree, texts in found]})
 
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
-            for host, own, other in zip(b["host"], b["outline"], b["reference"]):
+            for host, kind, own, other in zip(b["host"], b["layout"], b["outline"], b["reference"]):
                 (tree, marks), (reference, expected) = json.loads(own), json.loads(other)
                 same = [y for x, y in align(tree, reference) if marks[x] == expected[y]]
-                rows += [(host, y) for y in [-1, *same]]  # -1 counts the page itself
-            yield pd.DataFrame(rows, columns=["host", "block"])
-
-    outlines = (pages.where("url is not null").select("page_id", "url", "html")
-                .mapInPandas(outline, "host string, page_id long, outline string").where("host is not null")
-                .groupBy("host", "outline").agg(F.min("page_id").alias("page_id")).checkpoint())
-    # Hosts with few differing pages can't have a template.
-    references = (outlines.groupBy("host").agg(F.min_by("outline", "page_id").alias("reference"), F.count("*").alias("pages"))
-                  .where(F.col("pages") >= TEMPLATE_PAGES))
-    counted = (outlines.join(references, "host").select("host", "outline", "reference")
-               .mapInPandas(votes, "host string, block int").groupBy("host", "block").count())
-    constant = (counted.where("block >= 0").join(references, "host").where(F.col("count") >= TEMPLATE_SHARE * F.col("pages"))
-                .groupBy("host").agg(F.to_json(F.collect_list("block")).alias("blocks"), F.first("reference").alias("reference")))
-    return constant.select("host", F.to_json(F.struct("blocks", "reference")).alias("template"))
-
-
-def _without_template(html: str | None, template: str | None) -> str:
-    tree, texts = content_tree(html)
-    if template:
+                rows += [(host, kind, y) for y in [-1, *same]]  # -1 counts the page itself
+            yield pd.DataFrame(rows, columns=["host", "layout", "block"])
+
+    outlines = (_with_host(pages).where("host <> ''")
+                .mapInPandas(outline, "host string, page_id long, layout long, outline string").where("outline is not null")
+                .groupBy("host", "layout", "outline").agg(F.min("page_id").alias("page_id")).checkpoint())
+    grouped = outlines.withColumn("layout", F.explode(F.array(F.lit(ANY_LAYOUT).cast("long"), "layout")))
+    references = (grouped.groupBy("host", "layout").agg(F.min_by("outline", "page_id").alias("reference"), F.count("*").alias("pages"))
+                  .where(F.col("pages") >= MANY_PAGES))
+    # A host's only layout is the same as all of them.
+    hosts = outlines.groupBy("host").agg(F.count("*").alias("all_pages"))
+    references = references.join(hosts, "host").where((F.col("layout") == ANY_LAYOUT) | (F.col("pages") < F.col("all_pages"))).drop("all_pages").checkpoint()
+    counted = (grouped.join(references, ["host", "layout"]).select("host", "layout", "outline", "reference")
+               .mapInPandas(votes, "host string, layout long, block int").groupBy("host", "layout", "block").count())
+    voted = counted.groupBy("host", "layout").agg(F.max(F.when(F.col("block") == -1, F.col("count"))).alias("voters"),
+                                                  F.collect_list(F.struct("block", "count")).alias("votes"))
+    constant = F.filter("votes", lambda v: (v["block"] >= 0) & (v["count"] >= TEMPLATE_SHARE * F.col("voters")))["block"]
+    return (voted.where("voters > 1").select("host", "layout", constant.alias("blocks")).where(F.size("blocks") > 0)
+            .join(references, ["host", "layout"])
+            .select("host", "layout", F.to_json(F.struct("blocks", "reference")).alias("template")))
+
+
+def _without_templates(tree: list, texts: list[str], templates: list[str | None]) -> str:
+    dropped = set()
+    for template in filter(None, templates):
         found = json.loads(template)
-        constant, (reference, expected) = set(json.loads(found["blocks"])), json.loads(found["reference"])
-        dropped = {x for x, y in align(tree, reference) if y in constant and _mark(texts[x]) == expected[y]}
-        texts = [t for i, t in enumerate(texts) if i not in dropped]
-    return " ".join(texts)
+        constant, (reference, expected) = set(found["blocks"]), json.loads(found["reference"])
+        dropped |= {x for x, y in align(tree, reference) if y in constant and _mark(texts[x]) == expected[y]}
+    return " ".join(t for i, t in enumerate(texts) if i not in dropped)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -263,13 +288,21 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     templates = induce_templates(pages).checkpoint()
     size = templates.agg(F.coalesce(F.sum(F.length("template")), F.lit(0))).first()[0]
+    sent = F.broadcast if size <= BROADCAST_CHARS else lambda table: table
+
+    def content(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            found = [content_tree(h) for h in b["html"]]
+            yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "host": b["host"], "layout": [layout(tree) for tree, _ in found],
+                                "content": [json.dumps(f) for f in found]})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            texts = [_without_template(h, t) for h, t in zip(b["html"], b["template"])]
+            texts = [_without_templates(*json.loads(c), t) for c, *t in zip(b["content"], b["of_host"], b["of_layout"])]
             yield pd.DataFrame({"page_id": b["page_id"], "url": b["url"], "text": texts})
 
-    host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
-    return (pages.select("page_id", "url", "html", host.alias("host"))
-            .join(F.broadcast(templates) if size <= BROADCAST_CHARS else templates, "host", "left")
-            .select("page_id", "url", "html", "template").mapInPandas(run, "page_id long, url string, text string"))
+    of_host = templates.where(F.col("layout") == ANY_LAYOUT).select("host", F.col("template").alias("of_host"))
+    of_layout = templates.where(F.col("layout") != ANY_LAYOUT).select("host", "layout", F.col("template").alias("of_layout"))
+    return (_with_host(pages).mapInPandas(content, "page_id long, url string, host string, layout long, content string")
+            .join(sent(of_host), "host", "left").join(sent(of_layout), ["host", "layout"], "left")
+            .select("page_id", "url", "content", "of_host", "of_layout").mapInPandas(run, "page_id long, url string, text string"))

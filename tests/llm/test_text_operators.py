@@ -136,6 +136,14 @@ def test_article_text_without_surroundings_and_host_template(spark):
     assert [got[i] for i in (51, 52, 53, 54)] == ["", "", "plain text", "deep"]
 
 
+def test_templates_of_layouts(spark):
+    news = lambda i: f"<article><section><h1>News {i}</h1><p>text {i}</p><p>All our news</p></section></article>"
+    shop = lambda i: f"<article><div><p>Item {i}</p><p>price {i}</p><p>Free returns</p></div></article>"
+    rows = [(100, "http://large.example/", "")] + [(i, "http://large.example/", (news if i % 2 else shop)(i)) for i in range(101, 131)]
+    got = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in (100, 101, 102)] == ["", "News 101 text 101", "Item 102 price 102"]
+
+
 def test_url_verdicts_and_aliases(spark):
     urls = {1: "http://A.com/x", 2: "https://www.example.com/en/1", 3: "http://m.example.com/en/", 4: "http://b.net/fr/?q", 5: "http://c.org/1",
             6: "http://d.org/2", 7: "http://e.org/3", 8: None, 9: "no scheme", 10: "http://com?x", 11: "http://notexample.com/en/"}
