@@ -19,8 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Text is template if it is equal on this share of the differing pages, of which there must be so many.
+#: Text is template if it is equal on this share of the differing pages: on all of them if they are fewer than ten.
 TEMPLATE_SHARE = 0.9
+#: Among fewer pages, those that agree in most blocks are versions of one article and count as one page.
 MANY_PAGES = 10
 #: Templates up to this number of characters are sent to every executor; more are joined by host.
 BROADCAST_CHARS = 50_000_000
@@ -245,10 +246,11 @@ def induce_templates(pages: DataFrame) -> DataFrame:
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
-            for host, kind, own, other in zip(b["host"], b["layout"], b["outline"], b["reference"]):
+            for host, kind, own, other, pages in zip(b["host"], b["layout"], b["outline"], b["reference"], b["pages"]):
                 (tree, marks), (reference, expected) = json.loads(own), json.loads(other)
                 same = [y for x, y in align(tree, reference) if marks[x] == expected[y]]
-                rows += [(host, kind, y) for y in [-1, *same]]  # -1 counts the page itself
+                if own == other or pages >= MANY_PAGES or 2 * len(same) <= max(len(marks), len(expected)):
+                    rows += [(host, kind, y) for y in [-1, *same]]  # -1 counts the page itself
             yield pd.DataFrame(rows, columns=["host", "layout", "block"])
 
     outlines = (_with_host(pages).where("host <> ''")
@@ -256,11 +258,11 @@ def induce_templates(pages: DataFrame) -> DataFrame:
                 .groupBy("host", "layout", "outline").agg(F.min("page_id").alias("page_id")).checkpoint())
     grouped = outlines.withColumn("layout", F.explode(F.array(F.lit(ANY_LAYOUT).cast("long"), "layout")))
     references = (grouped.groupBy("host", "layout").agg(F.min_by("outline", "page_id").alias("reference"), F.count("*").alias("pages"))
-                  .where(F.col("pages") >= MANY_PAGES))
+                  .where("pages > 1"))
     # A host's only layout is the same as all of them.
     hosts = outlines.groupBy("host").agg(F.count("*").alias("all_pages"))
     references = references.join(hosts, "host").where((F.col("layout") == ANY_LAYOUT) | (F.col("pages") < F.col("all_pages"))).drop("all_pages").checkpoint()
-    counted = (grouped.join(references, ["host", "layout"]).select("host", "layout", "outline", "reference")
+    counted = (grouped.join(references, ["host", "layout"]).select("host", "layout", "outline", "reference", "pages")
                .mapInPandas(votes, "host string, layout long, block int").groupBy("host", "layout", "block").count())
     voted = counted.groupBy("host", "layout").agg(F.max(F.when(F.col("block") == -1, F.col("count"))).alias("voters"),
                                                   F.collect_list(F.struct("block", "count")).alias("votes"))

@@ -136,11 +136,16 @@ def test_article_text_without_surroundings_and_host_template(spark):
     assert [got[i] for i in (51, 52, 53, 54)] == ["", "", "plain text", "deep"]
 
 
-def test_templates_of_layouts(spark):
+def test_templates_of_small_hosts_and_of_layouts(spark):
+    small = lambda i: f"<article><h1>Head {i}</h1><p>text {i}</p><p>Read more on this site</p></article>"
     news = lambda i: f"<article><section><h1>News {i}</h1><p>text {i}</p><p>All our news</p></section></article>"
     shop = lambda i: f"<article><div><p>Item {i}</p><p>price {i}</p><p>Free returns</p></div></article>"
-    rows = [(100, "http://large.example/", "")] + [(i, "http://large.example/", (news if i % 2 else shop)(i)) for i in range(101, 131)]
+    version = lambda i: f"<article><h1>One article</h1><p>first</p><p>second</p><p>edited {i}</p></article>"
+    rows = [(i, "http://small.example/", small(i)) for i in (1, 2)] + [(3, "http://versions.example/", version(3)), (4, "http://versions.example/", version(4))]
+    rows += [(100, "http://large.example/", "")] + [(i, "http://large.example/", (news if i % 2 else shop)(i)) for i in range(101, 131)]
     got = {r.page_id: r.text for r in html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in (1, 2)] == ["Head 1 text 1", "Head 2 text 2"]
+    assert got[3] == "One article first second edited 3"  # two versions of an article are no template
     assert [got[i] for i in (100, 101, 102)] == ["", "News 101 text 101", "Item 102 price 102"]
 
 
