@@ -12,10 +12,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.llm import bpe, decontamination, html_extraction, language_model, ngram_join, quality_rules, substring_dedup, toxicity, url_filter, warc_archive
+from riskforge.llm import bpe, decontamination, html_extraction, language_model, ngram_join, packing, quality_rules, substring_dedup, toxicity, url_filter, warc_archive
 from riskforge.session import scratch_path
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 #: Documents are toxic from this score on.
 TOXIC = 0.7
 
@@ -37,9 +38,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def vocabulary(folder: str | None = None) -> str:
-    """Content of the word vocabulary's file in a folder of tokenizers, by default ``TOKENIZER_DIR``."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
+def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
+    """Content of a vocabulary's file in a folder of tokenizers, by default ``TOKENIZER_DIR``."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -103,3 +104,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_model.score(docs, model, sizes).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(sizes.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack the tokens of all documents into training sequences of 1,024 tokens, with a checksum of every piece."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), vocabulary(name=BYTE_VOCABULARY))
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
