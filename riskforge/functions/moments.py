@@ -10,6 +10,8 @@ the exact value, identical for identical inputs on any partitioning.
 Squares are exact for values of up to six decimals below 10^12, among them sums
 such as 2084.7799999999997 that miss their decimal by rounding alone.  If a
 customer has any other value, the usual floating-point deviation is taken instead.
+In the same way, sums with a value beyond 10^20, or an infinite one, are
+floating-point sums.
 """
 
 from __future__ import annotations
@@ -22,13 +24,20 @@ _SQUARED_TYPE = "decimal(18,6)"
 _NOISE = 1e-15
 
 
+def total(x: Column) -> Column:
+    """Aggregate: the exact sum of a fractional column as a double, whatever the values' size."""
+    fits = x.try_cast(FRACTION_TYPE)
+    return F.coalesce(F.when(F.count(fits) == F.count(x), F.try_sum(fits)).cast("double"), F.sum(x.cast("double")))
+
+
 def moment_aggregates(x: Column, prefix: str, integral: bool) -> list[Column]:
     """Partial-aggregate friendly count, sums and plain deviation of a column."""
-    v = x.cast("long") if integral else x.cast(FRACTION_TYPE)
     fine = x.cast("long") if integral else x.try_cast(_SQUARED_TYPE)
     off = F.abs(fine.cast("double") - x.cast("double"))
     exact = F.when(off <= F.abs(x.cast("double")) * F.lit(_NOISE), fine)
-    return [F.count(x).alias(f"{prefix}__n"), F.sum(v).alias(f"{prefix}__s1"),
+    v = x.cast("long") if integral else x.try_cast(FRACTION_TYPE)
+    return [F.count(x).alias(f"{prefix}__n"), F.try_sum(v).alias(f"{prefix}__s1"),
+            (F.sum(v).cast("double") if integral else total(x)).alias(f"{prefix}__total"),
             F.try_sum(exact * exact).alias(f"{prefix}__s2"), F.count(exact).alias(f"{prefix}__exact"),
             F.stddev_samp(x.cast("double")).alias(f"{prefix}__plain")]
 
@@ -38,13 +47,11 @@ def _parts(prefix: str) -> tuple[Column, Column, Column]:
 
 
 def exact_sum(prefix: str) -> Column:
-    n, s1, _ = _parts(prefix)
-    return F.when(n > 0, s1.cast("double"))
+    return F.when(F.col(f"{prefix}__n") > 0, F.col(f"{prefix}__total"))
 
 
 def exact_mean(prefix: str) -> Column:
-    n, s1, _ = _parts(prefix)
-    return F.when(n > 0, s1.cast("double") / n.cast("double"))
+    return exact_sum(prefix) / F.col(f"{prefix}__n").cast("double")
 
 
 def exact_stddev_samp(prefix: str) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskforge.functions.moments import FRACTION_TYPE, exact_mean, exact_stddev_samp, exact_sum, moment_aggregates
+from riskforge.functions.moments import exact_mean, exact_stddev_samp, exact_sum, moment_aggregates, total
 from riskforge.functions.timeparse import calendar_parts, days_between, parse_event_time, plus_one_day
 
 KEY = "CustomerId"
@@ -70,12 +70,12 @@ def rfm(df: DataFrame) -> DataFrame:
                     .groupBy(KEY)
                     .agg(F.max("event_time").alias("_last"),
                          F.count(F.lit(1)).alias("Frequency"),
-                         F.sum(F.col("Value").cast(FRACTION_TYPE)).alias("Monetary")))
+                         total(F.col("Value")).alias("Monetary")))
     return per_customer.select(
         KEY,
         (F.lit(1) + days_between(latest, F.col("_last"))).cast("long").alias("Recency"),
         F.col("Frequency").cast("long").alias("Frequency"),
-        F.coalesce(F.col("Monetary").cast("double"), F.lit(0.0)).alias("Monetary"),
+        F.coalesce(F.col("Monetary"), F.lit(0.0)).alias("Monetary"),
     )
 
 

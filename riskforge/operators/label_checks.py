@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskforge.functions.moments import FRACTION_TYPE
+from riskforge.functions.moments import total
 from riskforge.functions.timeparse import days_between, parse_event_time, utc_date
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.segments import GIVEN_CENTRES, RFM_COLUMNS, Z_COLUMNS, assign_to_centres
@@ -18,7 +18,7 @@ def backtest_labels(labels: DataFrame, later: DataFrame) -> DataFrame:
     Means run over all customers of the cluster; those who stayed away count as 0.
     """
     seen = later.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("Value").cast(FRACTION_TYPE)).cast("double").alias("spent"),
+        F.count(F.lit(1)).alias("n"), total(F.col("Value")).alias("spent"),
         F.max((F.col("FraudResult") == 1).cast("int")).alias("fraud"))
     return (labels.join(seen, KEY, "left").groupBy("Cluster", "is_high_risk")
             .agg(F.count(F.lit(1)).alias("customers"), F.count("n").alias("returned"),
@@ -40,7 +40,7 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
              .where("event_time is not null"))
     parts = reuse(timed.groupBy(KEY, F.trunc(utc_date(F.col("event_time")), "month").alias("month")).agg(
         F.max("event_time").alias("last"), F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("Value").cast(FRACTION_TYPE)).alias("spent")))
+        total(F.col("Value")).alias("spent")))
     # One row per calendar month: small enough for one window and a broadcast.
     months = (parts.groupBy("month").agg(F.max("last").alias("last"))
               .select("month", F.max("last").over(Window.orderBy("month")).alias("latest")))
@@ -55,7 +55,7 @@ def monthly_rfm(transactions: DataFrame) -> DataFrame:
         F.sum("n").over(so_far).alias("Frequency"), F.sum("spent").over(so_far).alias("spent"))
     return running.join(F.broadcast(months), "month").select(
         "month", KEY, (F.lit(1) + days_between(F.col("latest"), F.col("last"))).alias("Recency"), "Frequency",
-        F.coalesce(F.col("spent").cast("double"), F.lit(0.0)).alias("Monetary"))
+        F.coalesce(F.col("spent"), F.lit(0.0)).alias("Monetary"))
 
 
 def risk_migration(transactions: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ from riskforge.plans import features, jobs, request_model, train as training, tr
 from riskforge.session import cache_scope, materialize, reuse, right_size, shared_dir
 from riskforge.sources.tables import read_score_requests, read_transactions, table_path
 from riskforge.streaming import customer_state, requests as request_stream
+from riskforge.streaming.customer_table import CustomerTable
 
 
 def scoped(fn):
@@ -478,6 +479,16 @@ def customer_stats_stream(spark, folder):
     return customer_state.current_stats(spark, state)
 
 
+def customer_state_compaction(spark, folder):
+    """Run both customer streams over the feed and fold their versions into one current table."""
+    table = CustomerTable(spark, _streamed(folder, "transactions"), _fresh(spark, folder, "customer_table"))
+    table.start()
+    table.await_end()
+    table.fold()
+    table.close()
+    return table.read()
+
+
 # ---- profile ---------------------------------------------------------------
 
 def preview(spark, folder):

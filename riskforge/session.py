@@ -12,7 +12,9 @@ import os
 import uuid
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -126,6 +128,22 @@ def materialize(df: DataFrame, *parts: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The parquet table at ``path``, or an empty one with its schema if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a table's folder from whatever storage holds it; only for tables that the caller wrote itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def right_size(df: DataFrame, rows_per_partition: int = 100_000) -> tuple[DataFrame, int]:
     """Coalesce a table to about one partition per ``rows_per_partition`` rows.
 

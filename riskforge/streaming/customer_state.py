@@ -11,11 +11,13 @@ counted: no watermark drops them, because the aggregates have no time window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskforge.functions.moments import FRACTION_TYPE
+from riskforge.functions.moments import total
 from riskforge.functions.timeparse import days_between
 from riskforge.operators.behaviour import COUNT_NAME, KEY, STAT_NAMES, stat_partials, stat_results, with_calendar
 from riskforge.sources.tables import TRANSACTION_SCHEMA
@@ -30,14 +32,18 @@ def read_transaction_stream(spark: SparkSession, folder: str, file_glob: str = "
     return reader.parquet(folder)
 
 
-def _versioned_writer(path: str):
+def _versioned_writer(path: str, written: Callable[[int], None] | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if written:
+            written(batch_id)
     return write
 
 
-def _start(state: DataFrame, state_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (state.writeStream.outputMode("update").foreachBatch(_versioned_writer(state_path))
+def start_state_stream(state: DataFrame, state_path: str, checkpoint: str, available_now: bool,
+                       written: Callable[[int], None] | None = None) -> StreamingQuery:
+    """Write each batch's changed rows as a version of its own; ``written`` hears of every finished version."""
+    writer = (state.writeStream.outputMode("update").foreachBatch(_versioned_writer(state_path, written))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -48,7 +54,7 @@ def rfm_state(stream: DataFrame) -> DataFrame:
     timed = with_calendar(stream.select(KEY, "TransactionStartTime", "Value"))
     return timed.groupBy(KEY).agg(
         F.max("event_time").alias("last_event"), F.count(F.lit(1)).alias("Frequency"),
-        F.sum(F.col("Value").cast(FRACTION_TYPE)).alias("Monetary"))
+        total(F.col("Value")).alias("Monetary"))
 
 
 def start_rfm_stream(spark: SparkSession, folder: str, state_path: str, checkpoint: str,
@@ -56,7 +62,7 @@ def start_rfm_stream(spark: SparkSession, folder: str, state_path: str, checkpoi
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the running RFM job; state checkpointed at ``checkpoint``."""
     stream = read_transaction_stream(spark, folder, file_glob, max_files_per_trigger)
-    return _start(rfm_state(stream), state_path, checkpoint, available_now)
+    return start_state_stream(rfm_state(stream), state_path, checkpoint, available_now)
 
 
 def _latest_versions(spark: SparkSession, state_path: str, cols: list[str]) -> DataFrame:
@@ -72,7 +78,7 @@ def current_rfm(spark: SparkSession, state_path: str) -> DataFrame:
     return (state.filter(F.col(KEY).isNotNull())
             .select(KEY, (F.lit(1) + days_between(overall, F.col("last_event"))).cast("long").alias("Recency"),
                     F.col("Frequency").cast("long").alias("Frequency"),
-                    F.coalesce(F.col("Monetary"), F.lit(0.0)).cast("double").alias("Monetary")))
+                    F.coalesce(F.col("Monetary"), F.lit(0.0)).alias("Monetary")))
 
 
 def stats_state(stream: DataFrame) -> DataFrame:
@@ -86,7 +92,7 @@ def start_stats_stream(spark: SparkSession, folder: str, state_path: str, checkp
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the running customer-statistics job; state checkpointed at ``checkpoint``."""
     stream = read_transaction_stream(spark, folder, file_glob, max_files_per_trigger)
-    return _start(stats_state(stream), state_path, checkpoint, available_now)
+    return start_state_stream(stats_state(stream), state_path, checkpoint, available_now)
 
 
 def current_stats(spark: SparkSession, state_path: str) -> DataFrame:
@@ -95,4 +101,4 @@ def current_stats(spark: SparkSession, state_path: str) -> DataFrame:
 
 
 __all__ = ["current_rfm", "current_stats", "read_transaction_stream", "rfm_state",
-           "start_rfm_stream", "start_stats_stream", "stats_state"]
+           "start_rfm_stream", "start_state_stream", "start_stats_stream", "stats_state"]
