@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.operators import behaviour, ingest, label_checks, profile, scorecard, segments
+from riskforge.operators import behaviour, ingest, label_checks, profile, scorecard, segments, velocity
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import confusion_metrics, evaluation_row, roc_auc_table
 from riskforge.operators.models import random_forest, with_risk
@@ -84,6 +84,14 @@ def quarantined_transactions(spark, folder):
     return ingest.quarantined_transactions(ingest.classify_current(transactions(spark, folder)))
 
 
+@scoped
+def spending_velocity(spark, folder):
+    """Spending of each transaction's customer in the hour, day and week up to it, to spot sudden bursts."""
+    columns = ["TransactionId", "ReceivedAt", KEY, "TransactionStartTime", "Amount", "Value"]
+    current = ingest.classify_current(transactions(spark, folder).select(*columns)).where(F.size("reasons") == 0)
+    return velocity.spending_velocity(materialize(current.select("TransactionId", KEY, "event_time", "Value"), "valid"))
+
+
 # ---- customer behaviour ----------------------------------------------------
 
 def snapshot_date(spark, folder):
