@@ -16,7 +16,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.operators import behaviour, ingest, label_checks, profile, scorecard, segments, velocity
+from riskforge.operators import behaviour, ingest, label_checks, monotone, profile, scorecard, segments, velocity
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import confusion_metrics, evaluation_row, roc_auc_table
 from riskforge.operators.models import random_forest, with_risk
@@ -231,6 +231,12 @@ def woe_table_equal_width(spark, folder):
     return tt.equal_width_woe(_artifacts(spark, folder))
 
 
+@scoped
+def monotone_woe_table(spark, folder):
+    """Bins over which each feature's weight of evidence only rises or only falls."""
+    return monotone.monotone_woe_table(_artifacts(spark, folder).values)
+
+
 @scoped
 def woe_smoothed(spark, folder):
     a = _artifacts(spark, folder)
