@@ -31,15 +31,39 @@ def total(x: Column) -> Column:
 
 
 def moment_aggregates(x: Column, prefix: str, integral: bool) -> list[Column]:
-    """Partial-aggregate friendly count, sums and plain deviation of a column."""
+    """Partial-aggregate friendly count, sums and plain deviation of a column.
+
+    ``__fit`` and ``__exact`` count the values that the exact sums ``__s1`` and ``__s2`` cover.
+    """
+    v = x.cast("long") if integral else x.try_cast(FRACTION_TYPE)
     fine = x.cast("long") if integral else x.try_cast(_SQUARED_TYPE)
     off = F.abs(fine.cast("double") - x.cast("double"))
     exact = F.when(off <= F.abs(x.cast("double")) * F.lit(_NOISE), fine)
-    v = x.cast("long") if integral else x.try_cast(FRACTION_TYPE)
-    return [F.count(x).alias(f"{prefix}__n"), F.try_sum(v).alias(f"{prefix}__s1"),
-            (F.sum(v).cast("double") if integral else total(x)).alias(f"{prefix}__total"),
-            F.try_sum(exact * exact).alias(f"{prefix}__s2"), F.count(exact).alias(f"{prefix}__exact"),
-            F.stddev_samp(x.cast("double")).alias(f"{prefix}__plain")]
+    plain_sum = F.sum(v).cast("double") if integral else F.sum(x.cast("double"))
+    return [F.count(x).alias(f"{prefix}__n"),
+            *_covered(F.try_sum(v), F.count(x if integral else v), f"{prefix}__s1", f"{prefix}__fit"),
+            *_covered(F.try_sum(exact * exact), F.count(exact), f"{prefix}__s2", f"{prefix}__exact"),
+            plain_sum.alias(f"{prefix}__sum"), F.stddev_samp(x.cast("double")).alias(f"{prefix}__plain")]
+
+
+def _covered(total: Column, count: Column, total_name: str, count_name: str) -> list[Column]:
+    """A sum and how many values it covers: none if it grew too large."""
+    return [total.alias(total_name), F.when(total.isNotNull(), count).otherwise(F.lit(0)).alias(count_name)]
+
+
+def merged_moments(prefix: str) -> list[Column]:
+    """Aggregate several rows of :func:`moment_aggregates` over parts of the data to the row of the whole.
+
+    Exact sums stay exact; the plain deviation is off by rounding alone.
+    """
+    n, total, plain = F.col(f"{prefix}__n"), F.col(f"{prefix}__sum"), F.col(f"{prefix}__plain")
+    squares = F.sum(F.when(n > 0, total * total / n + F.coalesce(plain * plain * (n - 1), F.lit(0.0))))
+    spread = F.greatest(squares - F.sum(total) * F.sum(total) / F.sum(n), F.lit(0.0))
+    return [F.sum(n).alias(f"{prefix}__n"),
+            *_covered(F.try_sum(f"{prefix}__s1"), F.sum(f"{prefix}__fit"), f"{prefix}__s1", f"{prefix}__fit"),
+            *_covered(F.try_sum(f"{prefix}__s2"), F.sum(f"{prefix}__exact"), f"{prefix}__s2", f"{prefix}__exact"),
+            F.sum(total).alias(f"{prefix}__sum"),
+            F.when(F.sum(n) > 1, F.sqrt(spread / (F.sum(n) - 1))).alias(f"{prefix}__plain")]
 
 
 def _parts(prefix: str) -> tuple[Column, Column, Column]:
@@ -47,7 +71,8 @@ def _parts(prefix: str) -> tuple[Column, Column, Column]:
 
 
 def exact_sum(prefix: str) -> Column:
-    return F.when(F.col(f"{prefix}__n") > 0, F.col(f"{prefix}__total"))
+    n, s1, _ = _parts(prefix)
+    return F.when(n > 0, F.when(F.col(f"{prefix}__fit") == n, s1.cast("double")).otherwise(F.col(f"{prefix}__sum")))
 
 
 def exact_mean(prefix: str) -> Column:

@@ -136,7 +136,7 @@ def _level_text(column: str) -> Column:
     return F.col(column).cast("string")
 
 
-def _levels_long(df: DataFrame) -> DataFrame:
+def levels_long(df: DataFrame) -> DataFrame:
     """(column, level, CustomerId) for every non-null category value."""
     pairs = [F.struct(F.lit(c).alias("column"), _level_text(c).alias("level")) for c in CATEGORY_COLUMNS]
     return (df.select(KEY, F.explode(F.array(*pairs)).alias("_p"))
@@ -144,7 +144,7 @@ def _levels_long(df: DataFrame) -> DataFrame:
               .filter(F.col("level").isNotNull()))
 
 
-def _order_levels(vocab: DataFrame) -> DataFrame:
+def ordered_levels(vocab: DataFrame) -> DataFrame:
     """Order by column (fixed order), then level: numeric for PricingStrategy, else code point."""
     col_rank = F.array_position(F.array(*[F.lit(c) for c in CATEGORY_COLUMNS]), F.col("column"))
     numeric = F.when(F.col("column") == "PricingStrategy", F.col("level").cast("long"))
@@ -153,11 +153,11 @@ def _order_levels(vocab: DataFrame) -> DataFrame:
 
 def category_vocabulary(df: DataFrame) -> DataFrame:
     """Observed levels of the five category columns with row and customer counts."""
-    long = _levels_long(df)
+    long = levels_long(df)
     vocab = (long.groupBy("column", "level")
              .agg(F.count(F.lit(1)).alias("transactions"),
                   F.count_distinct(KEY).alias("customers")))
-    return _order_levels(vocab.select(
+    return ordered_levels(vocab.select(
         "column", "level", F.concat_ws("_", "column", "level").alias("feature"),
         "transactions", "customers"))
 
@@ -167,13 +167,13 @@ def fit_vocabulary(df: DataFrame) -> list[Level]:
 
     Its size is the number of distinct category levels (tens), not the data size.
     """
-    distinct = _order_levels(_levels_long(df).select("column", "level").distinct())
+    distinct = ordered_levels(levels_long(df).select("column", "level").distinct())
     return [Level(r["column"], r["level"]) for r in distinct.collect()]
 
 
 def category_counts(df: DataFrame) -> DataFrame:
     """(CustomerId, feature, count) for every level a customer has at least once."""
-    long = _levels_long(df.filter(F.col(KEY).isNotNull()))
+    long = levels_long(df.filter(F.col(KEY).isNotNull()))
     return (long.groupBy(KEY, F.concat_ws("_", "column", "level").alias("feature"))
             .agg(F.count(F.lit(1)).alias("count")))
 

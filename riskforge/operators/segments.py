@@ -165,7 +165,16 @@ def given_centre_members(df: DataFrame) -> DataFrame:
 
 def proxy_labels_given_centres(df: DataFrame) -> DataFrame:
     """Proxy label from the fixed centres (repeatable stand-in for a k-means fit)."""
-    members = given_centre_members(df)
+    return _labels(given_centre_members(df))
+
+
+def proxy_labels_of_rfm(rfm_df: DataFrame) -> DataFrame:
+    """The same labels from an RFM table instead of transactions."""
+    scaled, _ = scale_rfm(reuse(rfm_df.filter(F.col("Recency").isNotNull())))
+    return _labels(assign_to_centres(scaled, GIVEN_CENTRES))
+
+
+def _labels(members: DataFrame) -> DataFrame:
     risky = freeze_risky_cluster(cluster_profile(members))
     return label_customers(members, risky)
 

@@ -16,13 +16,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.operators import behaviour, ingest, label_checks, monotone, profile, scorecard, segments, velocity
+from riskforge.operators import behaviour, ingest, label_checks, levels, monotone, profile, scorecard, segments, velocity
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import confusion_metrics, evaluation_row, roc_auc_table
 from riskforge.operators.models import random_forest, with_risk
 from riskforge.operators.scoring import score_requests, validate_requests
 from riskforge.operators.woe import bin_counts, smoothed_woe
-from riskforge.plans import features, jobs, request_model, train as training, training_table as tt
+from riskforge.plans import features, jobs, monthly, request_model, train as training, training_table as tt
 from riskforge.session import cache_scope, materialize, reuse, right_size, shared_dir
 from riskforge.sources.tables import read_score_requests, read_transactions, table_path
 from riskforge.streaming import customer_state, requests as request_stream
@@ -114,6 +114,14 @@ def category_counts(spark, folder):
     return behaviour.category_counts(transactions(spark, folder))
 
 
+@scoped
+def canonical_levels(spark, folder):
+    """One canonical spelling for each category level; written as ``canonical_levels``."""
+    out = f"{work_dir(spark, folder)}/canonical_levels"
+    levels.canonical_levels(behaviour.category_vocabulary(transactions(spark, folder))).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 @scoped
 def customer_features(spark, folder):
     return behaviour.customer_features(transactions(spark, folder))
@@ -263,6 +271,14 @@ def training_table_given_centres(spark, folder):
     return tt.training_table(_artifacts(spark, folder))
 
 
+@scoped
+def monthly_refit(spark, folder):
+    """Fit on the history, then bring everything up to date from the stored state and the new month."""
+    out = _fresh(spark, folder, "monthly")
+    monthly.refit(transactions(spark, folder), f"{out}/history")
+    return monthly.refit(new_transactions(spark, folder), f"{out}/month", stored=f"{out}/history")
+
+
 @scoped
 def build_training_table(spark, folder):
     return jobs.build_training_table(transactions(spark, folder), f"{work_dir(spark, folder)}/build").table
