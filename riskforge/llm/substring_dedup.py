@@ -14,13 +14,14 @@ than there are shares.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskforge.llm.hashing import mix, ngrams, signed, word_hashes
 
@@ -38,7 +39,7 @@ class _Share:
 
     def __init__(self, table: pa.Table):
         table = table.combine_chunks().sort_by("doc_id")
-        self.ids, self.texts = table.column("doc_id"), table.column("text")
+        self.table, self.ids, self.texts = table, table.column("doc_id"), table.column("text")
         self.order = self.ids.fill_null(_LAST).to_numpy()
         words, bounds, total = [], [np.zeros(1, np.int64)], 0
         for part in self.texts.chunks:
@@ -142,7 +143,7 @@ def _removed(share: _Share, known: pa.Table) -> np.ndarray:
     return np.cumsum(delta[:-1]) > 0
 
 
-def _kept(docs: pa.Table, known: pa.Table) -> pa.Table:
+def _kept(docs: pa.Table, known: pa.Table, carried: list[str]) -> pa.Table:
     share = _Share(docs)
     removed = _removed(share, known)
     counts = np.concatenate(([0], np.cumsum(removed)))[share.bounds]
@@ -153,19 +154,22 @@ def _kept(docs: pa.Table, known: pa.Table) -> pa.Table:
             words = compress(words, ~removed[share.bounds[i]:share.bounds[i + 1]])
         texts.append(b" ".join(words))
     return pa.table({"doc_id": share.ids, "n_words": np.diff(share.bounds), "n_removed": np.diff(counts).astype(np.int64),
-                     "kept": pa.array(texts, pa.binary()).cast(pa.string())})
+                     "kept": pa.array(texts, pa.binary()).cast(pa.string())} | {c: share.table.column(c) for c in carried})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Per document: ``n_words``, ``n_removed`` and ``kept``, its other words joined by one space.
 
     A word is removed if it lies in a run of 20 words of its document that also
     starts earlier: in a document with a smaller doc_id, or further ahead in the
     same one.  Null and empty texts have no words; texts of fewer than 20 words
     lose none.  Of two rows with the same doc_id the first read counts as earlier.
+    ``carried`` names columns of ``docs`` to return as well, which saves a join; they
+    must not be named like those above.
     """
+    carried = list(carried)
     shares = SHARES_PER_PARTITION * docs.rdd.getNumPartitions()
-    dealt = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).cast("int").alias("share"))
+    dealt = (docs.select("doc_id", "text", *[c for c in carried if c != "text"], F.pmod(F.xxhash64("doc_id"), F.lit(shares)).cast("int").alias("share"))
              .repartition("share"))
     by_share = dealt.groupBy("share")
 
@@ -187,5 +191,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = (runs.join(earlier, "run").where(F.col("first") < own)
              .select("share", F.lit(REPEATED).alias("kind"), F.col("run").alias("key")))
 
-    return by_share.cogroup(told.union(found).groupBy("share")).applyInArrow(
-        _kept, "doc_id long, n_words long, n_removed long, kept string")
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept string")
+    for name in carried:
+        schema = schema.add(docs.schema[name])
+    return by_share.cogroup(told.union(found).groupBy("share")).applyInArrow(lambda docs, known: _kept(docs, known, carried), schema)

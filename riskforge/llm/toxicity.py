@@ -90,8 +90,8 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> tupl
     return weights, float(model.intercept)
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
-    """``docs`` with ``toxicity``, the probability from 0 to 1 that each whole text is toxic.
+def score(docs: DataFrame, model: tuple[np.ndarray, float], column: str = "toxicity") -> DataFrame:
+    """``docs`` with ``column``, the probability from 0 to 1 that each whole text is toxic.
 
     Null and empty texts have no n-gram but the blank ones and score near the
     share of toxic texts.
@@ -109,4 +109,4 @@ def score(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
                 sums.append(weights[np.unique(found[used[found]])].sum(dtype=np.float64))
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(sums, np.float64) + intercept, -500, 500))))
 
-    return docs.withColumn("toxicity", probability("text"))
+    return docs.withColumn(column, probability("text"))
