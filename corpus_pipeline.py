@@ -18,8 +18,8 @@ from riskforge.session import materialize, scratch_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, trained on the labelled ones, finds toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = toxicity.score(docs, model)
-    return scored.where(F.col("toxicity") < TOXIC).select(*docs.columns)
+    scored = toxicity.score(docs, model, "_toxicity")
+    return scored.where(F.col("_toxicity") < TOXIC).select(*docs.columns)
 
 
 def number_rows(docs: DataFrame) -> DataFrame:
@@ -52,12 +52,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     Texts without such a passage keep their white space.
     """
-    rows = number_rows(docs)
-    found = substring_dedup.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), F.struct("n_removed", "kept").alias("_found"))
-    text = F.when(F.col("_found.n_removed") > 0, F.col("_found.kept")).otherwise(F.col("text"))
-    cut = rows.join(found, "_row").where("_found.n_removed = 0 or _found.kept <> ''")
-    return cut.select(*[{"text": text, "n_chars": F.length(text).cast("long")}.get(c, F.col(c)).alias(c) for c in docs.columns])
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    rows = number_rows(docs).select(F.col("_row").alias("doc_id"), "text", F.struct(*others).alias("_others"))
+    found = substring_dedup.remove_repeats(rows, ["text", "_others"]).where("n_removed = 0 or kept <> ''")
+    text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("text"))
+    columns = {"text": text, "n_chars": F.length(text).cast("long")}
+    return found.select(*[columns.get(c, F.col(f"_others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
