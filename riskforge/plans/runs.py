@@ -16,7 +16,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskforge.operators import behaviour, ingest, label_checks, levels, monotone, profile, scorecard, segments, velocity
+from riskforge.operators import (
+    auc_interval, behaviour, explain, ingest, label_checks, levels, monotone, profile, scorecard, segments, velocity,
+)
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import confusion_metrics, evaluation_row, roc_auc_table
 from riskforge.operators.models import random_forest, with_risk
@@ -380,16 +382,44 @@ def evaluate_lr_holdout(spark, folder):
     return evaluation_row(_lr_holdout(spark, folder), "is_high_risk", "prediction", "risk_probability")
 
 
+def _forest(train):
+    return random_forest(100, 20, 5, featuresCol="features", labelCol="label").fit(train)
+
+
 @scoped
 def random_forest_fit(spark, folder):
     _, names, frame = _given_centre_frame(spark, folder)
-    model = random_forest(100, 20, 5, featuresCol="features", labelCol="label").fit(
-        frame.filter(F.col("split") == "train"))
+    model = _forest(frame.filter(F.col("split") == "train"))
     scored = with_risk(model.transform(frame.filter(F.col("split") == "test")))
     return scored.select(KEY, F.col("label").cast("int").alias("is_high_risk"), "risk_probability",
                          (F.col("risk_probability") > 0.5).cast("int").alias("prediction"))
 
 
+@scoped
+def model_comparison(spark, folder):
+    """Whether logistic regression or the forest ranks held-out customers better, on the leak-free table."""
+    base = _artifacts(spark, folder)
+    split = tt.split_population(base)
+    table, fitted = tt.leak_free_table(base, split)
+    frame, _ = right_size(materialize(training.model_frame(table.drop("split"), fitted.selected(), split), "model_frame"))
+    train, test = frame.filter(F.col("split") == "train"), frame.filter(F.col("split") == "test")
+    scored = with_risk(training.fit_logistic(train, 1.0).transform(test)).select("label", "features", F.col("risk_probability").alias("lr"))
+    scored = with_risk(_forest(train).transform(scored)).select("label", "lr", F.col("risk_probability").alias("rf"))
+    return auc_interval.compare_auc(scored, "label", "lr", "rf")
+
+
+@scoped
+def explained_risk_scores(spark, folder):
+    """What every feature adds to the forest's probability for each customer of the later month; saves the forest."""
+    artifacts, names, frame = _given_centre_frame(spark, folder)
+    path = f"{work_dir(spark, folder)}/explained_forest"
+    _forest(frame.filter(F.col("split") == "train")).write().overwrite().save(path)
+    later = features.scale(features.features_for(new_transactions(spark, folder), artifacts.stage), artifacts.stage)
+    encoded = later.select(KEY, tt.encoded_map(artifacts, names).alias("features"))
+    return explain.explain(encoded, explain.read_leaves(spark, path), names).select(
+        KEY, "risk_probability", "base_probability", "contributions")
+
+
 @scoped
 def grid_search_lr(spark, folder):
     _, _, frame = _given_centre_frame(spark, folder)
