@@ -179,8 +179,8 @@ def train_and_evaluate(table: DataFrame, artifacts: WoeArtifacts, names: list[st
     for family, grid, keys in (("logistic_regression", lr, ("C", "max_iter")),
                                ("random_forest", rf, ("n_estimators", "max_depth", "min_samples_split"))):
         scored = with_risk(grid.model.transform(test))
-        metrics = evaluation_row(scored.withColumn("prediction", F.col("is_high_risk")),
-                                 LABEL, "prediction", "risk_probability").first()
+        # is_high_risk is the model's class from here on; ``label`` is still the true one.
+        metrics = evaluation_row(scored, "label", "is_high_risk", "risk_probability").first()
         params = dict(zip(keys, grid.rows[grid.best_index][:-1]))
         results.append((family, _params_text(params), grid.best_auc, metrics["accuracy"], metrics["precision"],
                         metrics["recall"], metrics["f1"], metrics["roc_auc"]))
