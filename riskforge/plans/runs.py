@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskforge.operators import (
-    auc_interval, behaviour, explain, ingest, label_checks, levels, monotone, profile, scorecard, segments, velocity,
+    auc_interval, behaviour, explain, ingest, label_checks, levels, monotone, profile, purchases, scorecard, segments, velocity,
 )
 from riskforge.operators.behaviour import KEY
 from riskforge.operators.metrics import confusion_metrics, evaluation_row, roc_auc_table
@@ -86,12 +86,32 @@ def quarantined_transactions(spark, folder):
     return ingest.quarantined_transactions(ingest.classify_current(transactions(spark, folder)))
 
 
+def _valid(feed):
+    """Id, customer, time and value of each transaction that ingest accepts, in its current version."""
+    columns = ["TransactionId", "ReceivedAt", KEY, "TransactionStartTime", "Amount", "Value"]
+    current = ingest.classify_current(feed.select(*columns)).where(F.size("reasons") == 0)
+    return current.select("TransactionId", KEY, "event_time", "Value")
+
+
 @scoped
 def spending_velocity(spark, folder):
     """Spending of each transaction's customer in the hour, day and week up to it, to spot sudden bursts."""
-    columns = ["TransactionId", "ReceivedAt", KEY, "TransactionStartTime", "Amount", "Value"]
-    current = ingest.classify_current(transactions(spark, folder).select(*columns)).where(F.size("reasons") == 0)
-    return velocity.spending_velocity(materialize(current.select("TransactionId", KEY, "event_time", "Value"), "valid"))
+    return velocity.spending_velocity(materialize(_valid(transactions(spark, folder)), "valid"))
+
+
+@scoped
+def purchase_forecast(spark, folder):
+    """Expected purchases of every customer in the next 30 days, beside those of the later month; saves the model."""
+    valid = materialize(_valid(transactions(spark, folder)), "valid")
+    histories, _ = right_size(materialize(purchases.purchase_histories(valid), "histories"))
+    histories = reuse(histories)
+    model = purchases.fit_purchases(histories)
+    purchases.model_table(histories, model).write.mode("overwrite").parquet(f"{work_dir(spark, folder)}/purchase_model")
+    since = F.unix_micros("event_time") - F.lit(valid.select(F.unix_micros(F.max("event_time"))).first()[0])
+    then = _valid(new_transactions(spark, folder)).where((since > 0) & (since <= 30 * purchases.DAY_SECONDS * 1_000_000))
+    bought = then.groupBy(KEY).agg(F.count(F.lit(1)).alias("actual_purchases"))
+    return purchases.forecast(histories, model).join(bought, KEY, "left").fillna(0, ["actual_purchases"]).select(
+        KEY, "repeat_purchases", "last_purchase_days", "observed_days", "probability_active", "expected_purchases", "actual_purchases")
 
 
 # ---- customer behaviour ----------------------------------------------------
