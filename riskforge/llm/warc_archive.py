@@ -166,7 +166,9 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
             if part:
                 yield _frame(part, columns)
 
-    return index.select("bundle").distinct().mapInPandas(run, schema)
+    bundles = index.select("bundle").distinct()
+    # The names alone would fit one partition; a task for each bundle reads them side by side.
+    return bundles.repartition(max(bundles.count(), 1)).mapInPandas(run, schema)
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
