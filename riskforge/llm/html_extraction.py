@@ -3,7 +3,7 @@
 A page becomes a tree of its elements.  Trees of the same host, and of the same
 layout on it, are aligned with one of them by simple tree matching.  Text that
 stays the same at an aligned place on nearly all differing pages belongs to the
-template and is dropped; slots that vary are content.  Elements that by their tag or class hold
+template and is dropped; slots that vary are content.  Elements that by their tag or name hold
 menus, adverts, comments and the like are never content.
 """
 
@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskforge.session import materialize
+
 #: Text is template if it is equal on this share of the differing pages: on all of them if they are fewer than ten.
 TEMPLATE_SHARE = 0.9
-#: Among fewer pages, those that agree in most blocks are versions of one article and count as one page.
-MANY_PAGES = 10
 #: Templates up to this number of characters are sent to every executor; more are joined by host.
 BROADCAST_CHARS = 50_000_000
 
@@ -40,13 +42,18 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style noscript template svg math iframe object canvas title head".split())
 #: Elements that hold something other than the article.
 ASIDE = RAW | set("nav header footer aside form button select textarea dialog menu".split())
-INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
-             "span strike strong sub sup time tt u var wbr".split())
-#: Words in class, id or role that mark such elements.
+#: Elements inside a line of text: nothing separates them from the words around them.
+INLINE = set("a abbr acronym area audio b bdi bdo big button canvas cite code data del dfn em embed font i iframe img input ins kbd "
+             "label link map mark math meta noscript object param picture q rp rt ruby s samp script select small source span strike "
+             "strong style sub sup svg template textarea time track tt u var video wbr".split())
+#: Names in class, id or role that mark elements without article text.
 ASIDE_WORDS = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
                   "complementary contentinfo consent cookie cookies disqus footer gdpr header login masthead menu modal nav "
                   "navbar navigation newsletter notice notices notification popup promo promoted related replies reply "
                   "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split())
+#: Words that may stand beside them in a name, as in ``main-nav`` or ``comment-list``; any other word makes it a name of its own.
+PART_WORDS = set("area bar body bottom box button buttons container form global inner item left links list main outer overlay page "
+                 "panel primary right secondary section site top unit wrap wrapper".split())
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre "
                 "section table ul".split())
@@ -55,10 +62,19 @@ _CLOSES_P = set("address article aside blockquote div dl fieldset footer form h1
 class Node:
     """An element with its children; texts are children without a tag."""
 
-    __slots__ = ("tag", "aside", "children", "text")
+    __slots__ = ("tag", "aside", "named", "children", "text")
+
+    def __init__(self, tag: str, aside: bool = False, named: bool = False, text: str = ""):
+        self.tag, self.aside, self.named, self.text, self.children = tag, aside, named, text, []
+
 
-    def __init__(self, tag: str, aside: bool = False, text: str = ""):
-        self.tag, self.aside, self.text, self.children = tag, aside, text, []
+def _names_aside(names: str) -> bool:
+    """Whether one of the names says, as a whole, that its element holds no article text."""
+    for name in names.split():
+        words = {w.lower() for w in _NAME.findall(name)}
+        if words & ASIDE_WORDS and words <= ASIDE_WORDS | PART_WORDS:
+            return True
+    return False
 
 
 class _Builder(HTMLParser):
@@ -66,20 +82,20 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("root")
         self.open = [self.root]
+        self.places = defaultdict(list)  # per tag, where in ``open`` its elements are
 
     def handle_starttag(self, tag, attrs):
         if tag in _CLOSES_P:
-            self._close("p", stop="article section div td li blockquote body".split())
+            self._close("p", stop=("article", "section", "div", "td", "li", "blockquote", "body"))
         elif tag == "li":
-            self._close("li", stop=["ul", "ol"])
+            self._close("li", stop=("ul", "ol"))
         elif tag == "body":
-            self._close("head", stop=[])
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        hidden = any(k == "hidden" for k, _ in attrs)
-        aside = tag in ASIDE or hidden or bool(names) and not ASIDE_WORDS.isdisjoint(w.lower() for w in _NAME.findall(names))
-        node = Node(tag, aside and tag not in ("html", "body", "article", "main"))
+            self._close("head", stop=())
+        named = tag not in ("html", "body", "main") and _names_aside(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
+        node = Node(tag, tag in ASIDE or any(k == "hidden" for k, _ in attrs), named)
         self.open[-1].children.append(node)
         if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
@@ -88,15 +104,13 @@ class _Builder(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        self._close(tag, stop=[] if tag not in INLINE and tag != "p" else ["article", "main", "body"])
+        self._close(tag, stop=() if tag not in INLINE and tag != "p" else ("article", "main", "body"))
 
     def _close(self, tag, stop):
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                del self.open[i:]
-                return
-            if self.open[i].tag in stop:
-                return
+        place = self.places[tag][-1] if self.places[tag] else 0
+        if place and all(not self.places[s] or self.places[s][-1] <= place for s in stop):
+            while len(self.open) > place:
+                self.places[self.open.pop().tag].pop()
 
     def handle_data(self, data):
         self.open[-1].children.append(Node("", text=data))
@@ -110,20 +124,42 @@ def parse(html: str | None) -> Node:
     return builder.root
 
 
-def _content(node: Node) -> Iterator[Node]:
-    """Where the article is: article or main elements, else the whole page."""
-    found: list[Node] = []
-    for tag in ("article", "main"):
-        stack = [node]
-        while stack:
-            n = stack.pop()
-            if n.tag == tag:
-                found.append(n)
-            elif not n.aside:
-                stack += reversed(n.children)
-        if found:
-            return iter(found)
-    return iter([node])
+def _find(node: Node, tag: str, inside_named: bool) -> list[Node]:
+    """The outermost elements of a tag that hold article text, in page order."""
+    found, stack = [], [node]
+    while stack:
+        n = stack.pop()
+        if n.tag == tag and not n.named and not n.aside:
+            found.append(n)
+        elif not n.aside and (inside_named or not n.named):
+            stack += reversed(n.children)
+    return found
+
+
+def _size(nodes: list[Node], skip: str | None = None) -> int:
+    """Characters of text other than white space, without that in elements tagged ``skip``."""
+    size, stack = 0, [*nodes]
+    while stack:
+        n = stack.pop()
+        size += sum(map(len, n.text.split()))
+        stack += [c for c in n.children if not c.aside and not c.named and c.tag != skip]
+    return size
+
+
+def _content(page: Node) -> list[Node]:
+    """Where the article is: the main element, the articles in it if they hold most of its text, or else the whole page.
+
+    An article counts even inside an element whose name speaks of something
+    else, if there is none outside.
+    """
+    for inside_named in (False, True):
+        for main in [_find(page, "main", inside_named), [page]]:
+            articles = [a for m in main for a in _find(m, "article", inside_named)]
+            if _size(articles) > (_size(main, skip="article") if main != [page] else 0):
+                return articles
+            if main != [page] and _size(main):
+                return main
+    return [page]
 
 
 def content_tree(html: str | None) -> tuple[list, list[str]]:
@@ -144,7 +180,7 @@ def content_tree(html: str | None) -> tuple[list, list[str]]:
             texts.append(text)
         parts.clear()
 
-    stack: list = [*reversed(list(_content(parse(html))))]
+    stack: list = [*reversed(_content(parse(html)))]
     while stack:
         node = stack.pop()
         if node is None:
@@ -152,10 +188,10 @@ def content_tree(html: str | None) -> tuple[list, list[str]]:
             nest.pop()
         elif not node.tag:
             parts.append(node.text)
-        elif node.aside:
-            parts.append(" ")
         elif node.tag in INLINE:
-            stack += reversed(node.children)
+            stack += () if node.aside or node.named else reversed(node.children)
+        elif node.aside or node.named:
+            flush()
         else:
             flush()
             nest.append([node.tag, []])
@@ -167,8 +203,80 @@ def content_tree(html: str | None) -> tuple[list, list[str]]:
     return tree, texts
 
 
-def _shape(node: list | int) -> str:
-    return "." if isinstance(node, int) else f"({node[0]}{''.join(map(_shape, node[1]))})"
+class _Aligner:
+    """Simple tree matching of two content trees.
+
+    Every subtree gets a number for its shape, the same in both trees, so equal
+    subtrees are matched at once and each pair of shapes is scored once.
+    """
+
+    def __init__(self):
+        self.shapes: dict[tuple, int] = {(): 0}  # a block has shape 0
+        self.parts: list[tuple] = [()]  # tag and the children's shapes
+        self.sizes = [1]
+        self.scores: dict[tuple[int, int], int] = {}
+
+    def shaped(self, node: list | int) -> tuple:
+        """Shape, the node's first block or the node itself if it is one, and shaped children."""
+        if isinstance(node, int):
+            return 0, [node], ()
+        children = [self.shaped(c) for c in node[1]]
+        key = (node[0], *[c[0] for c in children])
+        if key not in self.shapes:
+            self.shapes[key] = len(self.parts)
+            self.parts.append(key)
+            self.sizes.append(1 + sum(self.sizes[c[0]] for c in children))
+        return self.shapes[key], [b for c in children for b in c[1]], children
+
+    def score(self, a: int, b: int) -> int:
+        """How many nodes of two shapes can be matched."""
+        if a == b:
+            return self.sizes[a]
+        if not a or not b or self.parts[a][0] != self.parts[b][0]:
+            return 0
+        if (a, b) not in self.scores:
+            left, right = self.parts[a][1:], self.parts[b][1:]
+            start, end = _equal_ends(left, right)
+            same = sum(self.sizes[c] for c in (*left[:start], *left[len(left) - end:]))
+            self.scores[a, b] = 1 + same + int(self.last_row(left[start:len(left) - end], right[start:len(right) - end])[-1])
+        return self.scores[a, b]
+
+    def last_row(self, left: tuple, right: tuple) -> np.ndarray:
+        """Best score of all of ``left`` with every beginning of ``right``, in order."""
+        best = np.zeros(len(right) + 1, np.int64)
+        kinds, place = np.unique(np.array(right, np.int64), return_inverse=True)
+        gains = {x: np.array([self.score(x, int(y)) for y in kinds], np.int64)[place] for x in set(left)} if len(right) else {}
+        for x in left if gains else ():
+            best[1:] = np.maximum(best[1:], best[:-1] + gains[x])
+            best = np.maximum.accumulate(best)
+        return best
+
+    def pairs(self, left: list, right: list) -> Iterator[tuple[int, int]]:
+        """Matched blocks of two lists of nodes; halves are solved in turn, so space grows only with their length."""
+        start, end = _equal_ends([x[0] for x in left], [y[0] for y in right])
+        for x, y in [*zip(left[:start], right[:start]), *zip(left[len(left) - end:], right[len(right) - end:])]:
+            yield from zip(x[1], y[1])
+        left, right = left[start:len(left) - end], right[start:len(right) - end]
+        if not left or not right:
+            return
+        shapes, others = tuple(x[0] for x in left), tuple(y[0] for y in right)
+        if len(left) == 1:
+            gains = [self.score(shapes[0], y) for y in others]
+            if max(gains):
+                match = right[gains.index(max(gains))]
+                yield from zip(left[0][1], match[1]) if match[0] == shapes[0] else self.pairs(left[0][2], match[2])
+            return
+        half = len(left) // 2
+        cut = int(np.argmax(self.last_row(shapes[:half], others) + self.last_row(shapes[half:][::-1], others[::-1])[::-1]))
+        yield from self.pairs(left[:half], right[:cut])
+        yield from self.pairs(left[half:], right[cut:])
+
+
+def _equal_ends(left: list | tuple, right: list | tuple) -> tuple[int, int]:
+    """How many values are equal from the start, and then from the end; equal ends match each other in a best alignment."""
+    shorter = min(len(left), len(right))
+    start = next((i for i in range(shorter) if left[i] != right[i]), shorter)
+    return start, next((i for i in range(shorter - start) if left[-1 - i] != right[-1 - i]), shorter - start)
 
 
 def align(a: list | int, b: list | int) -> list[tuple[int, int]]:
@@ -177,34 +285,8 @@ def align(a: list | int, b: list | int) -> list[tuple[int, int]]:
     Two nodes match if their tags agree; their children are then matched in
     order so that most nodes match.
     """
-    return _match(a, b)[1]
-
-
-def _match(a: list | int, b: list | int) -> tuple[int, list[tuple[int, int]]]:
-    if isinstance(a, int) or isinstance(b, int):
-        return (1, [(a, b)]) if isinstance(a, int) and isinstance(b, int) else (0, [])
-    if a[0] != b[0]:
-        return 0, []
-    left, right = a[1], b[1]
-    shapes, others = [*map(_shape, left)], [*map(_shape, right)]
-    # Children of one shape at either end match each other in the best alignment.
-    start = next((i for i, (x, y) in enumerate(zip(shapes, others)) if x != y), min(len(left), len(right)))
-    spare = min(len(left), len(right)) - start
-    end = next((i for i in range(spare) if shapes[-1 - i] != others[-1 - i]), spare)
-    score, pairs = 1, []
-    for x, y in [*zip(left[:start], right[:start]), *zip(left[len(left) - end:], right[len(right) - end:])]:
-        more, found = _match(x, y)
-        score, pairs = score + more, pairs + found
-    left, right = left[start:len(left) - end], right[start:len(right) - end]
-    best: list = [(0, [])] * (len(right) + 1)
-    for x in left:
-        row = [(0, [])]
-        for j, y in enumerate(right):
-            more, found = _match(x, y)
-            options = [best[j + 1], row[j]] + ([(best[j][0] + more, best[j][1] + found)] if more else [])
-            row.append(max(options, key=lambda o: o[0]))
-        best = row
-    return score + best[-1][0], pairs + best[-1][1]
+    aligner = _Aligner()
+    return sorted(aligner.pairs([aligner.shaped(a)], [aligner.shaped(b)]))
 
 
 def _mark(text: str) -> int:
@@ -223,18 +305,37 @@ def layout(tree: list) -> int:
     return _mark(" ".join(sorted(paths)))
 
 
+def _headline(node: list, marks: list[int]) -> int | None:
+    """The mark of the first block in an h1, if there is one."""
+    stack = [(node, False)]
+    while stack:
+        n, inside = stack.pop()
+        if isinstance(n, int):
+            if inside:
+                return marks[n]
+        else:
+            stack += [(c, inside or n[0] == "h1") for c in reversed(n[1])]
+    return None
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", "html", F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1)).alias("host"))
 
 
+def _sent(table: DataFrame, column: str) -> DataFrame:
+    """The table, marked to be sent to every executor if the texts in ``column`` are short enough together."""
+    size = table.agg(F.coalesce(F.sum(F.length(column)), F.lit(0))).first()[0]
+    return F.broadcast(table) if size <= BROADCAST_CHARS else table
+
+
 def induce_templates(pages: DataFrame) -> DataFrame:
     """Per host and layout with constant text: ``host``, ``layout`` and ``template``, a tree with its constant blocks as JSON.
 
     Each host has a template of all its pages, under :data:`ANY_LAYOUT`, and one
     for each of several layouts.  Of the pages with content, that with the
     smallest id serves as the tree that the others are aligned with.  Pages of
-    equal content count once, so copies of one article don't turn it into a
-    template.  Votes are summed per block, so a host with very many pages is
+    equal content count once, and so do pages with its headline and most of its
+    blocks, so copies and versions of one article don't turn it into a template.  Votes are summed per block, so a host with very many pages is
     spread over all tasks.
     """
     def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -246,23 +347,25 @@ def induce_templates(pages: DataFrame) -> DataFrame:
     def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             rows = []
-            for host, kind, own, other, pages in zip(b["host"], b["layout"], b["outline"], b["reference"], b["pages"]):
+            for host, kind, own, other in zip(b["host"], b["layout"], b["outline"], b["reference"]):
                 (tree, marks), (reference, expected) = json.loads(own), json.loads(other)
                 same = [y for x, y in align(tree, reference) if marks[x] == expected[y]]
-                if own == other or pages >= MANY_PAGES or 2 * len(same) <= max(len(marks), len(expected)):
+                version = 2 * len(same) > max(len(marks), len(expected)) and _headline(tree, marks) == _headline(reference, expected)
+                if own == other or not version:
                     rows += [(host, kind, y) for y in [-1, *same]]  # -1 counts the page itself
             yield pd.DataFrame(rows, columns=["host", "layout", "block"])
 
-    outlines = (_with_host(pages).where("host <> ''")
+    outlines = materialize(_with_host(pages).where("host <> ''")
                 .mapInPandas(outline, "host string, page_id long, layout long, outline string").where("outline is not null")
-                .groupBy("host", "layout", "outline").agg(F.min("page_id").alias("page_id")).checkpoint())
+                .groupBy("host", "layout", "outline").agg(F.min("page_id").alias("page_id")), "templates")
     grouped = outlines.withColumn("layout", F.explode(F.array(F.lit(ANY_LAYOUT).cast("long"), "layout")))
     references = (grouped.groupBy("host", "layout").agg(F.min_by("outline", "page_id").alias("reference"), F.count("*").alias("pages"))
                   .where("pages > 1"))
     # A host's only layout is the same as all of them.
     hosts = outlines.groupBy("host").agg(F.count("*").alias("all_pages"))
-    references = references.join(hosts, "host").where((F.col("layout") == ANY_LAYOUT) | (F.col("pages") < F.col("all_pages"))).drop("all_pages").checkpoint()
-    counted = (grouped.join(references, ["host", "layout"]).select("host", "layout", "outline", "reference", "pages")
+    references = materialize(references.join(hosts, "host").where((F.col("layout") == ANY_LAYOUT) | (F.col("pages") < F.col("all_pages")))
+                             .select("host", "layout", "reference"), "templates")
+    counted = (grouped.join(_sent(references, "reference"), ["host", "layout"]).select("host", "layout", "outline", "reference")
                .mapInPandas(votes, "host string, layout long, block int").groupBy("host", "layout", "block").count())
     voted = counted.groupBy("host", "layout").agg(F.max(F.when(F.col("block") == -1, F.col("count"))).alias("voters"),
                                                   F.collect_list(F.struct("block", "count")).alias("votes"))
@@ -288,9 +391,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     space.  Null, empty and textless pages give an empty text; pages without a
     host use no template.  Each row is returned once, repeated rows repeatedly.
     """
-    templates = induce_templates(pages).checkpoint()
-    size = templates.agg(F.coalesce(F.sum(F.length("template")), F.lit(0))).first()[0]
-    sent = F.broadcast if size <= BROADCAST_CHARS else lambda table: table
+    templates = materialize(induce_templates(pages), "templates")
 
     def content(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -306,5 +407,5 @@ def extract_text(pages: DataFrame) -> DataFrame:
     of_host = templates.where(F.col("layout") == ANY_LAYOUT).select("host", F.col("template").alias("of_host"))
     of_layout = templates.where(F.col("layout") != ANY_LAYOUT).select("host", "layout", F.col("template").alias("of_layout"))
     return (_with_host(pages).mapInPandas(content, "page_id long, url string, host string, layout long, content string")
-            .join(sent(of_host), "host", "left").join(sent(of_layout), ["host", "layout"], "left")
+            .join(_sent(of_host, "of_host"), "host", "left").join(_sent(of_layout, "of_layout"), ["host", "layout"], "left")
             .select("page_id", "url", "content", "of_host", "of_layout").mapInPandas(run, "page_id long, url string, text string"))
