@@ -19,6 +19,8 @@ GRAM = 5
 _STARTS = WINDOW - GRAM + 1
 #: Benchmark windows up to this number (some 40 MB) are sent to every executor; more are shuffled.
 BROADCAST_WINDOWS = 1_000_000
+#: Equal rows are judged once and returned as often as they came, at most this many from one array.
+_COPIES = 100_000
 
 
 def word_hashes(text: Column) -> Column:
@@ -57,12 +59,13 @@ def _sized(small: DataFrame) -> DataFrame:
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit`` and ``items``, the benchmark items found in it.
+    """Per row of ``docs``: ``n_words``, ``n_hit`` and ``items``, the benchmark items found in it.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  ``n_hit``
     counts words inside any shared window.  An item of fewer than ten words is
     one window of its own; for those, windows of just these lengths are compared
-    too.  Null and wordless texts have no window and match nothing.  Items of
+    too.  Null and wordless texts have no window and match nothing.  Rows that
+    share a doc_id or have none are judged each by its own text.  Items of
     equal text are all reported.  ``hits`` holds the start and length of every
     shared window, in order.
     """
@@ -72,29 +75,34 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                    .withColumn("known", F.lit(True)))
     windows = _sized(long_items.select("item_id", F.explode(window_hashes(F.col("w"), WINDOW)).alias("window")).distinct())
 
-    hashed = docs.select("doc_id", word_hashes(F.col("text")).alias("w"))
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("version"), word_hashes(F.col("text")).alias("w"))
     # One row for the document itself, and one for each fingerprint.
     prints = F.concat(F.array(F.lit(None)), let(F.col("w"), fingerprints))
-    near = (hashed.select("doc_id", F.size("w").alias("n_words"), F.explode(prints).alias("p"))
-            .select("doc_id", F.when(F.col("p").isNull(), F.col("n_words")).alias("n_words"), F.col("p.gram").alias("gram"),
+    near = (hashed.select("doc_id", "version", F.size("w").alias("n_words"), F.explode(prints).alias("p"))
+            .select("doc_id", "version", F.when(F.col("p").isNull(), F.col("n_words")).alias("n_words"), F.col("p.gram").alias("gram"),
                     F.col("p.start").alias("start"), F.col("p.around").alias("around"))
             .join(grams, "gram", "left").where("gram is null or known"))
-    found = (near.select("doc_id", "n_words", F.explode_outer(_windows(F.col("around"), F.col("start"))).alias("x"))
-             .select("doc_id", "n_words", F.col("x.window").alias("window"), F.col("x.at").alias("at"), F.lit(WINDOW).alias("length"))
+    found = (near.select("doc_id", "version", "n_words", F.explode_outer(_windows(F.col("around"), F.col("start"))).alias("x"))
+             .select("doc_id", "version", "n_words", F.col("x.window").alias("window"), F.col("x.at").alias("at"), F.lit(WINDOW).alias("length"))
              .join(windows, "window", "left").where("n_words is not null or item_id is not null")
-             .select("doc_id", "n_words", "at", "length", "item_id"))
+             .select("doc_id", "version", "n_words", "at", "length", "item_id"))
     for size in sorted(r[0] for r in items.where(F.size("w") < WINDOW).select(F.size("w")).distinct().collect()):
         short = _sized(items.where(F.size("w") == size).select("item_id", window_hashes(F.col("w"), size)[0].alias("window")))
         found = found.union(
-            hashed.select("doc_id", F.explode(_windows(F.col("w"), F.lit(0), size)).alias("x"))
-            .select("doc_id", F.lit(None).cast("int").alias("n_words"), F.col("x.window").alias("window"),
+            hashed.select("doc_id", "version", F.explode(_windows(F.col("w"), F.lit(0), size)).alias("x"))
+            .select("doc_id", "version", F.lit(None).cast("int").alias("n_words"), F.col("x.window").alias("window"),
                     F.col("x.at").alias("at"), F.lit(size).alias("length"))
-            .join(short, "window").select("doc_id", "n_words", "at", "length", "item_id"))
+            .join(short, "window").select("doc_id", "version", "n_words", "at", "length", "item_id"))
     hit = F.when(F.col("item_id").isNotNull(), F.struct("at", "length"))
-    return (found.groupBy("doc_id")
-            .agg(F.max("n_words").cast("long").alias("n_words"), F.sort_array(F.collect_set(hit)).alias("hits"),
-                 F.collect_set("item_id").alias("items"))
-            .select("doc_id", "n_words", hit_words(F.col("hits")).alias("n_hit"), "items", "hits"))
+    # Each row has one entry with its number of words.
+    judged = (found.groupBy("doc_id", "version")
+              .agg(F.max("n_words").cast("long").alias("n_words"), F.count("n_words").alias("copies"),
+                   F.sort_array(F.collect_set(hit)).alias("hits"),
+                   F.collect_set("item_id").alias("items"))
+              .select("doc_id", "n_words", hit_words(F.col("hits")).alias("n_hit"), "items", "hits", "copies"))
+    part = F.least(F.lit(_COPIES), F.col("copies") - F.col("from")).cast("int")
+    return (judged.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, F.lit(_COPIES).cast("long"))).alias("from"))
+            .select("doc_id", "n_words", "n_hit", "items", "hits", F.explode(F.array_repeat(F.lit(0), part)).alias("copy")).drop("copy"))
 
 
 def hit_words(hits: Column) -> Column:

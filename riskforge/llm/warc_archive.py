@@ -1,8 +1,9 @@
 """Web archives as seekable Zstandard bundles.
 
-Every WARC record is a Zstandard frame of its own.  A bundle ends with the
-seek table of the Zstandard seekable format, so readers find each frame's start
-without unpacking what lies before, and an index maps record ids to offsets.
+WARC records are grouped into Zstandard frames that unpack independently.  A
+bundle ends with the seek table of the Zstandard seekable format, so readers find
+each frame's start without unpacking what lies before, and an index maps record
+ids to their frame and their offset in it.
 Pages with equal content are stored once; the others become revisit records.
 """
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 MIN_REVISIT_BYTES = 100
 #: A bundle is closed once it has this many bytes.
 BUNDLE_BYTES = 64_000_000
+#: A frame is closed once its records have this many bytes; reading one record unpacks one frame.
+FRAME_BYTES = 500_000
 
 # The seekable format's constants: a skippable frame holding 8 bytes for each frame and a 9-byte footer.
 _SKIPPABLE_MAGIC = 0x184D2A5E
@@ -52,13 +55,17 @@ def pack_record(record_id: int, url: str | None, payload: bytes, digest: str, re
     return b"WARC/1.1\r\n" + lines.encode("utf-8", "replace") + b"\r\n" + block + b"\r\n\r\n"
 
 
-def unpack_record(raw: bytes) -> tuple[dict[str, str], dict[str, str], bytes]:
-    """WARC header, HTTP header and payload of a record."""
-    head, _, rest = raw.partition(b"\r\n\r\n")
+def unpack_records(raw: bytes) -> Iterator[tuple[dict[str, str], dict[str, str], bytes]]:
+    """WARC header, HTTP header and payload of each of the records that follow each other in ``raw``."""
     fields = lambda part: dict(line.split(": ", 1) for line in part.decode().split("\r\n")[1:])
-    warc = fields(head)
-    http, _, payload = rest[:int(warc["Content-Length"])].partition(b"\r\n\r\n")
-    return warc, fields(http), payload
+    at = 0
+    while at < len(raw):
+        block = raw.index(b"\r\n\r\n", at) + 4
+        warc = fields(raw[at:block - 4])
+        end = block + int(warc["Content-Length"])
+        payload = raw.index(b"\r\n\r\n", block) + 4
+        yield warc, fields(raw[block:payload - 4]), raw[payload:end]
+        at = end + 4
 
 
 def seek_table(frames: list[tuple[int, int]]) -> bytes:
@@ -112,17 +119,20 @@ def write_archive(pages: DataFrame, folder: str, index: str) -> DataFrame:
         rows = (r for b in batches for r in b.itertuples(index=False))
         row = next(rows, None)
         while row is not None:
-            name, frames, entries, at = f"{uuid.uuid4().hex}.warc.zst", [], [], 0
+            name, frames, entries, written = f"{uuid.uuid4().hex}.warc.zst", [], [], 0
             with store.open_output_stream(f"{root}/{name}", compression=None) as out:
-                while row is not None and at < BUNDLE_BYTES:
-                    raw = pack_record(row.page_id, row.url, row.payload, row.digest,
-                                      None if pd.isna(row.refers_to) else int(row.refers_to), date)
-                    packed = pack(raw)
-                    entries.append((row.page_id, name, len(frames), at, len(packed)))
-                    frames.append((len(packed), len(raw)))
+                while row is not None and written < BUNDLE_BYTES:
+                    records, size = [], 0
+                    while row is not None and size < FRAME_BYTES:
+                        records.append(pack_record(row.page_id, row.url, row.payload, row.digest,
+                                                   None if pd.isna(row.refers_to) else int(row.refers_to), date))
+                        entries.append((row.page_id, name, len(frames), size, len(records[-1])))
+                        size += len(records[-1])
+                        row = next(rows, None)
+                    packed = pack(b"".join(records))
+                    frames.append((len(packed), size))
                     out.write(packed)
-                    at += len(packed)
-                    row = next(rows, None)
+                    written += len(packed)
                 out.write(seek_table(frames))
             yield pd.DataFrame(entries, columns=["record_id", "bundle", "frame", "offset", "length"])
 
@@ -144,13 +154,13 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
     def records(store, path: str) -> Iterator[tuple]:
         with store.open_input_file(path) as file:
             for at, size in frame_offsets(file):
-                warc, http, payload = unpack_record(zstandard.decompress(file.read_at(size, at)))
-                kind, digest = warc["WARC-Type"], warc["WARC-Payload-Digest"].removeprefix("sha256:")
-                if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
-                    raise ValueError(f"{path}: {warc['WARC-Record-ID']} is damaged")
-                number = lambda name: int(warc[name].strip("<>").rpartition(":")[2]) if name in warc else None
-                yield (number("WARC-Record-ID"), warc["WARC-Target-URI"], kind, number("WARC-Refers-To"),
-                       int(http["Content-Length"]), digest, payload if kind == "response" else None)
+                for warc, http, payload in unpack_records(zstandard.decompress(file.read_at(size, at))):
+                    kind, digest = warc["WARC-Type"], warc["WARC-Payload-Digest"].removeprefix("sha256:")
+                    if kind == "response" and hashlib.sha256(payload).hexdigest() != digest:
+                        raise ValueError(f"{path}: {warc['WARC-Record-ID']} is damaged")
+                    number = lambda name: int(warc[name].strip("<>").rpartition(":")[2]) if name in warc else None
+                    yield (number("WARC-Record-ID"), warc["WARC-Target-URI"], kind, number("WARC-Refers-To"),
+                           int(http["Content-Length"]), digest, payload if kind == "response" else None)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = pafs.FileSystem.from_uri(folder)
@@ -183,7 +193,9 @@ def read_record(index: DataFrame, folder: str, record_id: int) -> bytes | None:
         return None
     store, root = pafs.FileSystem.from_uri(folder)
     with store.open_input_file(f"{root}/{entry.bundle}") as file:
-        warc, _, payload = unpack_record(zstandard.decompress(file.read_at(entry.length, entry.offset)))
+        at, size = frame_offsets(file)[entry.frame]
+        frame = zstandard.decompress(file.read_at(size, at))
+    warc, _, payload = next(unpack_records(frame[entry.offset:entry.offset + entry.length]))
     if warc["WARC-Type"] == "revisit":
         return read_record(index, folder, int(warc["WARC-Refers-To"].strip("<>").rpartition(":")[2]))
     return payload

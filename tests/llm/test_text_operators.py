@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -84,6 +87,17 @@ def test_benchmark_leaks(spark, docs, texts, monkeypatch):
         assert {r.doc_id: (r.n_words, r.n_hit, set(r["items"])) for r in rows} == expected
 
 
+def test_leaks_of_rows_that_share_an_id_or_have_none(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_COPIES", 2)
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(1, passage), (1, "clean"), (None, passage), (None, None), *[(None, "clean text")] * 5, (2, passage), (2, passage)]
+    found = decontamination.find_contamination(spark.createDataFrame(rows, "doc_id long, text string"),
+                                               spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
+    key = lambda r: (r[0] or 0, *r[1:])
+    assert sorted(((r.doc_id, r.n_words, r.n_hit) for r in found), key=key) == sorted(
+        ((d, len((t or "").split()), 12 if t == passage else 0) for d, t in rows), key=key)
+
+
 def test_text_statistics(docs, texts):
     rows = quality_rules.text_statistics(docs).collect()
     assert {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows} == {
@@ -124,6 +138,16 @@ def test_archives_round_trip(spark, tmp_path):
     assert warc_archive.read_record(index, f"{tmp_path}/bundles", 99) is None
 
 
+def test_archived_records_share_frames(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_archive, "FRAME_BYTES", 5_000)
+    pages = spark.createDataFrame([(i, "http://a/", f"page {i}\r\n\r\n" + "é" * 20 * i) for i in range(100)], "page_id long, url string, html string")
+    index = warc_archive.write_archive(pages.coalesce(1), f"{tmp_path}/bundles", f"{tmp_path}/index")
+    assert 2 < index.select("frame").distinct().count() < 60
+    assert warc_archive.read_archive(index, f"{tmp_path}/bundles").count() == 100
+    for i in (0, 50, 99):
+        assert warc_archive.read_record(index, f"{tmp_path}/bundles", i).decode() == f"page {i}\r\n\r\n" + "é" * 20 * i
+
+
 def test_article_text_without_surroundings_and_host_template(spark):
     page = lambda i: (f"<html><head><title>t</title></head><body><nav>menu {i}</nav><div class='cookie-notice'>ok?</div><article><h1>Head {i}"
                       f"</h1><p>a&amp;b <b>c</b>d {i}<br>e{i}</p><p>Read more on this site</p><form>mail</form></article>"
@@ -210,6 +234,34 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert mean > base
 
 
+def test_language_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.expovariate(0.05))}" for _ in range(200))) for i in range(200)], "doc_id long, text string")
+    one, five = [{r.doc_id: r.score for r in language_model.score(d, *language_model.train(d)).collect()} for d in (docs.coalesce(1), docs.repartition(5))]
+    assert one == pytest.approx(five, rel=1e-9)
+
+
+def test_base_score_equals_a_plain_computation(spark):
+    texts = {1: "The cat the", 2: None, 3: "a cat", 4: "unknown the"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    tokens = {d: [*(t or "").lower().split(), "END"] for d, t in texts.items()}
+    counts = Counter(w for d in (1, 2, 3) for w in tokens[d])
+    total, distinct = sum(counts.values()), len(counts)
+    for r in language_model.score(docs, *language_model.train(docs.where("doc_id < 4"))).collect():
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in tokens[r.doc_id])
+        assert (r.n_tokens, r.n_known) == (len(tokens[r.doc_id]), sum(w in counts for w in tokens[r.doc_id]))
+        assert r.base_score == pytest.approx(base)
+
+
+def test_binomial_draws():
+    words = np.arange(200_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for n, p in [(1, 0.3), (12, 0.9), (400, 0.01), (5000, 0.4), (3, 1.0), (3, 0.0)]:
+        got = language_model._binomial(np.full(len(words), n), np.full(len(words), p), words, 3)
+        assert got.min() >= 0 and got.max() <= n
+        assert got.mean() == pytest.approx(n * p, abs=5 * (n * p * (1 - p) / len(words)) ** 0.5 + 1e-12)
+        assert got.var() == pytest.approx(n * p * (1 - p), rel=0.03, abs=1e-12)
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     items = spark.createDataFrame([], "item_id long, text string")
