@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskforge.operators import explain
 from riskforge.operators.auc_interval import WIDTH, compare_auc
 from riskforge.operators.models import random_forest, with_risk
+from riskforge.operators.trees import Tree
 from riskforge.plans import runs
 
 
@@ -77,3 +78,14 @@ def test_comparison_and_explanations_of_customers(spark, sf001):
     assert len(rows) == runs.customer_features_new(spark, sf001).count()
     assert all(r.base_probability + sum(r.contributions.values()) == pytest.approx(r.risk_probability, abs=1e-9) for r in rows)
     assert len({r.base_probability for r in rows}) == 1 and len({r.risk_probability for r in rows}) > 5
+
+
+def test_few_rows_are_explained_by_many_tasks(spark):
+    """One split at 0; the different rows are few bytes, which must not bring them into one task."""
+    tree = Tree(*map(np.array, ([1, -1, -1], [2, -1, -1], [0, -1, -1], [0.0] * 3, [5.0, 4.0, 1.0], [5.0, 1.0, 4.0])))
+    value, lengths, *paths = explain._leaves(tree)
+    leaves = explain.Leaves(value, np.concatenate([[0], np.cumsum(lengths)]), *paths)
+    encoded = spark.range(-20, 20, 1, 1).select("id", F.create_map(F.lit("x"), F.col("id").cast("double")).alias("features"))
+    got = explain.explain(encoded, leaves, ["x"])
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()
+    assert {r.id: round(r.risk_probability, 9) for r in got.collect()} == {i: 0.2 if i <= 0 else 0.8 for i in range(-20, 20)}
