@@ -46,7 +46,8 @@ def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
                .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_broken")
                .csv(path)
                .select("*", F.col("_metadata.file_path").alias("file"), F.array(*_RAW).alias("fields")))
-    named = records.join(_headers(spark, path), "file", "left").where("header is null or not (fields <=> header)")
+    # One header per file: sent to the records, which would otherwise meet by file in one task each.
+    named = records.join(F.broadcast(_headers(spark, path)), "file", "left").where("header is null or not (fields <=> header)")
     texts = named.select("*", *[
         F.nullif(F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1), F.lit("")).alias(f"_t_{c}")
         for c in TRANSACTION_COLUMNS])
