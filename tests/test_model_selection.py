@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from riskforge.operators.behaviour import KEY, STAT_NAMES
 from riskforge.operators.models import PenalisedLogisticRegression, assemble, random_forest, with_risk
+from riskforge.operators.trees import nested_probabilities, read_trees
 from riskforge.operators.woe import WoeFit
 from riskforge.plans import jobs, runs, train as training, training_table as tt
 from riskforge.plans.features import FeatureStage, features_for, scale
@@ -110,3 +112,35 @@ def test_saved_model_scores_customers_as_it_was_evaluated(spark, sf001, tmp_path
             got = later[r.CustomerId]
             assert got.risk_probability == pytest.approx(r.risk_probability, abs=1e-9)
             assert got.is_high_risk == int(r.risk_probability > 0.5) and got.seen_before == (r.CustomerId in seen)
+
+
+def test_smaller_forests_within_a_larger_one_score_as_their_own_trees_do(spark, tmp_path):
+    frame = customers(spark, lambda a, b, rng: a * b + rng.gauss(0, 1) > 0).select(
+        F.col("is_high_risk").cast("double").alias("label"), assemble("features", NAMES)).coalesce(1).cache()
+    forest = random_forest(6, 12, 2).fit(frame)
+    forest.write().save(f"{tmp_path}/forest")
+    rows = [r.features.toArray() for r in frame.collect()]
+    got = nested_probabilities(read_trees(spark, f"{tmp_path}/forest"), np.array(rows), [2, 6], [3, 12])
+    assert got[:, 3] == pytest.approx([r.risk_probability for r in with_risk(forest.transform(frame)).collect()], abs=1e-12)
+
+    def walk(tree, x, depth: int) -> float:
+        node = tree._call_java("rootNode")
+        while depth and node.numDescendants():
+            node, depth = node.leftChild() if x[node.split().featureIndex()] <= node.split().threshold() else node.rightChild(), depth - 1
+        good, bad = node.impurityStats().stats()
+        return bad / (good + bad)
+
+    for x, scores in list(zip(rows, got))[:15]:
+        assert scores[0] == pytest.approx(statistics.mean(walk(t, x, 3) for t in forest.trees[:2]), abs=1e-12)
+        assert scores[2] == pytest.approx(statistics.mean(walk(t, x, 3) for t in forest.trees), abs=1e-12)
+
+
+def test_a_grid_grows_one_forest_for_each_fold_and_split_size(spark, monkeypatch):
+    grown, make = [], training.random_forest
+    monkeypatch.setattr(training, "random_forest", lambda *a, **kw: grown.append(a) or make(*a, **kw))
+    table = customers(spark, lambda a, b, rng: a > 0, n=150)
+    with cache_scope():
+        frame = training.model_frame(table, NAMES).where("split = 'train'")
+        grid = training.grid_search_rf(frame, trees=[2, 4], depths=[2, 3], min_splits=[2, 5], refit=False)
+    assert [r[:3] for r in grid.rows] == [(n, d, s) for n in (2, 4) for d in (2, 3) for s in (2, 5)]
+    assert sorted(grown) == [(4, 3, 2)] * 5 + [(4, 3, 5)] * 5
