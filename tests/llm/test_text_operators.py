@@ -224,16 +224,29 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     docs = spark.createDataFrame([(i, text(["the", "of"] if i % 2 else ["der", "zu"])) for i in range(300)], "doc_id long, text string")
     train, held = docs.where("doc_id % 5 <> 1"), docs.where("doc_id % 5 = 1")
     model, sizes = language_model.train(train)
-    rows = model.collect()
-    parent = sizes.strength / (language_model.STRENGTH + sizes.customers)
-    for u in range(language_model.CONTEXTS):
-        total = sum(r.root * parent[u] + r.own[u] for r in rows) + sizes.unknown * parent[u]
+    rows = {r.entry & (1 << 64) - 1: r for r in model.collect()}
+    words = np.array([w for w, r in rows.items() if r["count"]], np.uint64)
+    for before in words:
+        host, pairs = rows[int(before)], language_model.pair_hashes(np.full(len(words), before), words)
+        own = sum(rows[int(p)].own for p in pairs if int(p) in rows) / (language_model.STRENGTH + host["count"])
+        total = own + host.parent * (sum(rows[int(w)].root for w in words) + sizes.unknown)
         assert total == pytest.approx(1, abs=1e-4)
     scored = language_model.score(held, model, sizes)
     mean, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
     assert mean > base
 
 
+def test_every_word_tells_which_word_follows(spark):
+    """Made-up texts in which each of twelve long words has one successor; the other order says the same words."""
+    ring = [f"longword{i}" for i in range(12)]
+    texts = [" ".join(ring[(start + step * i) % 12] for i in range(36)) for step in (1, -1) for start in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r.doc_id: r for r in language_model.score(docs, *language_model.train(docs.where("doc_id < 12"))).collect()}
+    for i in range(12):
+        assert scores[i].base_score == pytest.approx(scores[i + 12].base_score)
+        assert scores[i].score > scores[i + 12].score + 30
+
+
 def test_language_scores_do_not_depend_on_partitions(spark):
     rng = random.Random(5)
     docs = spark.createDataFrame([(i, " ".join(f"w{int(rng.expovariate(0.05))}" for _ in range(200))) for i in range(200)], "doc_id long, text string")
