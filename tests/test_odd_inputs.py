@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import statistics
+from datetime import datetime, timezone
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +22,23 @@ def test_event_time_with_line_break_is_invalid(spark):
     assert [r[0] is None for r in rows.select(parse_event_time(F.col("t"))).collect()] == [False, True, True]
 
 
+def test_event_times_are_cast_and_impossible_ones_are_invalid(spark):
+    days, hours = ("2024-02-29", "2025-02-29", "2025-04-31", "1900-01-01", "2025-00-10"), ("00:00:00", "23:59:59", "24:00:00", "10:60:00")
+    texts = [f"{d}T{h}{end}" for d, h, end in product(days, hours, ("Z", "+18:00", "-03:30"))] + [f"{d} {h}" for d, h in product(days, hours)]
+
+    def expected(text: str) -> int | None:
+        try:
+            when = datetime.fromisoformat(text) if "24:00" not in text else None
+        except ValueError:
+            return None
+        return when and int(when.replace(tzinfo=when.tzinfo or timezone.utc).timestamp())
+
+    when = parse_event_time(F.col("t"))
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", F.unix_seconds(when).alias("s")).collect()
+    assert {r.t: r.s for r in rows} == {t: expected(t) for t in texts}
+    assert "to_timestamp" not in str(when)  # parsing by a pattern takes several times as long
+
+
 @pytest.mark.parametrize("values", [[0.0123, 0.0456, 0.0789], [2e16, 1.0, 5.5], [1 / 3, 2 / 3, 7.25], [1e7, 1e7 + 0.25]])
 def test_standard_deviation_of_fine_and_huge_values(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
