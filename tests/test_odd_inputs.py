@@ -9,9 +9,9 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from riskforge.functions.moments import exact_stddev_samp, moment_aggregates
+from riskforge.functions.moments import exact_mean, exact_stddev_samp, moment_aggregates
 from riskforge.functions.timeparse import parse_event_time
-from riskforge.operators import ingest
+from riskforge.operators import behaviour, ingest
 from riskforge.operators.models import random_forest
 from riskforge.plans import runs
 from riskforge.sources.tables import read_csv_table, read_transactions, table_path, write_csv_table
@@ -39,6 +39,23 @@ def test_event_times_are_cast_and_impossible_ones_are_invalid(spark):
     assert "to_timestamp" not in str(when)  # parsing by a pattern takes several times as long
 
 
+def test_calendar_parts_need_whole_sums_only(spark):
+    assert sum("stddev" in str(c) for c in behaviour.stat_partials()) == 3  # amounts, values and fraud flags
+    days = [1, 59, 60, 366, 366]
+    df = spark.createDataFrame([(d,) for d in [*days, None]], "x int")
+    got = df.agg(*moment_aggregates(F.col("x"), "x", True, small=True)).select(exact_stddev_samp("x"), exact_mean("x")).first()
+    assert tuple(got) == pytest.approx((statistics.stdev(days), statistics.mean(days)), rel=1e-15)
+
+
+def test_vocabulary_has_every_level_once(spark):
+    rows = [("p1", "a", None, "web", 10), ("p1", "b", "x", "web", 2), ("p2", "a", "x", None, 10), ("p1", "a", None, "web", 10)]
+    df = spark.createDataFrame([(None, *r) for r in rows], "CustomerId string, ProviderId string, ProductId string, "
+                               "ProductCategory string, ChannelId string, PricingStrategy long")
+    assert [level.feature for level in behaviour.fit_vocabulary(df)] == [
+        "ProviderId_p1", "ProviderId_p2", "ProductId_a", "ProductId_b", "ProductCategory_x", "ChannelId_web",
+        "PricingStrategy_2", "PricingStrategy_10"]
+
+
 @pytest.mark.parametrize("values", [[0.0123, 0.0456, 0.0789], [2e16, 1.0, 5.5], [1 / 3, 2 / 3, 7.25], [1e7, 1e7 + 0.25]])
 def test_standard_deviation_of_fine_and_huge_values(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
