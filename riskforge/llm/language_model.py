@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,13 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskforge.llm.hashing import mix, signed, word_hashes
-from riskforge.session import materialize
+from riskforge.session import materialize, remove_table, scratch_path, shuffles_removed
 
 #: Sweeps over all pairs, and samples that the last one averages.
 SWEEPS, SAMPLES = 3, 4
 STRENGTH = 1.0
 #: Shares per partition of the input; a share asks for each of its words and pairs once.
 SHARES_PER_PARTITION = 4
+#: Texts are scored in so many passes; what a pass asks and is told leaves the disk before the next.
+PASSES = 4
 
 #: The token that ends every text.
 END = np.uint64(0x5DEECE66D1234567)
@@ -168,6 +171,7 @@ def _discount(ones: int, twos: int) -> float:
     return min(max(ones / max(ones + 2 * twos, 1), 0.1), 0.95)
 
 
+@shuffles_removed
 def train(docs: DataFrame) -> tuple[DataFrame, Sizes]:
     """The model of all whole texts in ``docs``: one row per word and per pair of words, and the shared sizes.
 
@@ -182,18 +186,26 @@ def train(docs: DataFrame) -> tuple[DataFrame, Sizes]:
     once, seated = pairs.where("said = 1"), pairs.where("said > 1")
     once_by_word = materialize(_by_word(once), "language")
 
-    def restaurants() -> DataFrame:
-        return materialize(_sums(_by_word(seated).unionByName(once_by_word)), "language")
+    folder = scratch_path(docs.sparkSession, "tables", "language")
 
-    words = restaurants()
+    def written(table: DataFrame, name: str, sweep: int) -> DataFrame:
+        """``table`` in place of the one of the sweep before, which nothing reads any more."""
+        table.write.parquet(f"{folder}/{name}/{sweep}")
+        remove_table(docs.sparkSession, f"{folder}/{name}/{sweep - 1}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}/{sweep}")
+
+    def restaurants(sweep: int) -> DataFrame:
+        return written(_sums(_by_word(seated).unionByName(once_by_word)), "words", sweep)
+
+    words = restaurants(0)
     said = pairs.agg(F.count_if(F.col("said") == 1), F.count_if(F.col("said") == 2)).first()
     served = words.agg(F.count_if(F.col("served") == 1), F.count_if(F.col("served") == 2)).first()
     total = F.coalesce(F.sum("served"), F.lit(0.0))
     tokens, distinct, tables = words.agg(F.coalesce(F.sum("said"), F.lit(0)), F.count(F.lit(1)), total).first()
     sizes = Sizes(tokens, distinct, tables, _discount(*said), _discount(*served))
     for sweep in range(SWEEPS):
-        seated = materialize(_sample(seated, words, sizes, sweep, SAMPLES if sweep == SWEEPS - 1 else 1), "language")
-        words = restaurants()
+        seated = written(_sample(seated, words, sizes, sweep, SAMPLES if sweep == SWEEPS - 1 else 1), "pairs", sweep + 1)
+        words = restaurants(sweep + 1)
         sizes = replace(sizes, tables=words.agg(total).first()[0])
 
     # With the tables of the very samples that are averaged, each restaurant's probabilities sum to 1.
@@ -206,6 +218,7 @@ def train(docs: DataFrame) -> tuple[DataFrame, Sizes]:
     return of_words.unionByName(of_pairs), sizes
 
 
+@shuffles_removed
 def score(docs: DataFrame, model: DataFrame, sizes: Sizes) -> DataFrame:
     """Log10 probability of each whole text, by the model and by smoothed word counts.
 
@@ -216,8 +229,7 @@ def score(docs: DataFrame, model: DataFrame, sizes: Sizes) -> DataFrame:
     words and pairs once, so frequent words form no large groups.
     """
     shares = SHARES_PER_PARTITION * docs.rdd.getNumPartitions()
-    by_share = (docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).cast("int").alias("share"))
-                .repartition("share").groupBy("share"))
+    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).cast("int").alias("share"))
 
     def texts(table: pa.Table) -> pa.Array:
         column = table.column("text").combine_chunks()
@@ -250,6 +262,10 @@ def score(docs: DataFrame, model: DataFrame, sizes: Sizes) -> DataFrame:
         return pa.table({"doc_id": table.column("doc_id"), "n_tokens": columns[0], "n_known": columns[1],
                          "base_score": columns[2], "score": columns[3]})
 
-    found = by_share.applyInArrow(asked, "share int, entry long").join(model, "entry")
-    return by_share.cogroup(found.groupBy("share")).applyInArrow(
-        scored, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    def scored_pass(number: int) -> DataFrame:
+        by_share = dealt.where(F.col("share") % PASSES == number).repartition("share").groupBy("share")
+        found = by_share.applyInArrow(asked, "share int, entry long").join(model, "entry")
+        return materialize(by_share.cogroup(found.groupBy("share")).applyInArrow(
+            scored, "doc_id long, n_tokens long, n_known long, base_score double, score double"), "language")
+
+    return reduce(DataFrame.unionByName, map(scored_pass, range(PASSES)))

@@ -6,7 +6,10 @@ import hashlib
 import math
 import os
 import random
+import re
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,6 +21,7 @@ from riskforge.llm import (
     warc_archive,
 )
 from riskforge.llm.queries import VOCABULARY, vocabulary
+from riskforge.session import shared_dir
 from tests.llm import brute_force
 
 DOCS = "doc_id long, text string, n_words string, kept string"
@@ -254,6 +258,24 @@ def test_language_scores_do_not_depend_on_partitions(spark):
     assert one == pytest.approx(five, rel=1e-9)
 
 
+def test_language_model_leaves_little_on_disk(spark):
+    """Of the sampled tables only the last remain, and no shuffle file outlives the query that wrote it."""
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in str(files.getAllFiles().mkString("\n")).split("\n") if "/shuffle_" in f}
+    docs = spark.createDataFrame([(i, f"w{i % 7} w{i % 3} w{i % 2} w{i % 7} w{i % 3}") for i in range(40)], "doc_id long, text string")
+    tables, before = Path(shared_dir(spark).removeprefix("file:"), "tables", "language"), shuffled()
+    earlier = set(tables.glob("*"))
+    assert language_model.score(docs, *language_model.train(docs)).count() == 40
+    sampled = [p for new in set(tables.glob("*")) - earlier for p in new.glob("*/*") if p.is_dir()]
+    assert sorted(p.parent.name for p in sampled) == ["pairs", "words"]
+    # The count above is a query of the test's own and may leave one shuffle; files go in the background.
+    left = lambda: {re.search(r"shuffle_(\d+)", f)[1] for f in shuffled() - before}
+    until = time.monotonic() + 20
+    while len(left()) > 1 and time.monotonic() < until:
+        time.sleep(0.2)
+    assert len(left()) <= 1
+
+
 def test_base_score_equals_a_plain_computation(spark):
     texts = {1: "The cat the", 2: None, 3: "a cat", 4: "unknown the"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
